@@ -50,7 +50,7 @@ ENRICHED_CTE = MEASURED_CTE + """,
 enriched AS (
   SELECT c.id, c.hotel_id, c.srch_ci, c.srch_co, w._c7 AS lat, w._c8 AS lng,
          w._c11 AS avg_tmpr_f, w._c12 AS avg_tmpr_c, w._c13 AS wthr_date,
-         c.diff_days, c.stay_type, c.ci_year
+         c.diff_days, c.stay_type, c.ci_year, c.date_time
   FROM classified c JOIN hotel_weather w ON w._c0 = c.hotel_id
   WHERE w._c11 > 0 OR w._c12 > 0
 )"""
