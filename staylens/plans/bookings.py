@@ -131,7 +131,8 @@ def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 VERSION_HISTORY_SQL = """
 WITH v AS (SELECT DISTINCT id, date_time, srch_co FROM bookings)
 SELECT id, count(*) AS versions, min(date_time) AS first_seen, max(date_time) AS last_seen,
-       arg_min(srch_co, date_time) AS first_srch_co, arg_max(srch_co, date_time) AS last_srch_co
+       arg_min([srch_co], date_time)[1] AS first_srch_co,
+       arg_max([srch_co], date_time)[1] AS last_srch_co
 FROM v GROUP BY id HAVING count(*) >= 2
 """
 
