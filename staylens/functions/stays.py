@@ -58,9 +58,15 @@ def classify_stay(days: Column | str, classes: StayClasses = DEFAULT_CLASSES) ->
             .otherwise(F.lit(long_)))
 
 
-def is_valid_stay(stay_type: Column | str, classes: StayClasses = DEFAULT_CLASSES) -> Column:
-    c = F.col(stay_type) if isinstance(stay_type, str) else stay_type
-    return c != F.lit(classes.labels[4])
+def is_valid_stay(days: Column | str = "diff_days", classes: StayClasses = DEFAULT_CLASSES) -> Column:
+    """Whether a night count makes a valid stay (any class but erroneous).
+
+    Tested on the night count rather than the label: filters are pushed below
+    the projection that computes the label, and a range test re-evaluates the
+    date parsing far less often than the full ``CASE`` would.
+    """
+    n = F.col(days) if isinstance(days, str) else days
+    return n.between(1, classes.long_max)
 
 
 def classifier_sql_body(arg: str = "n", classes: StayClasses = DEFAULT_CLASSES) -> str:

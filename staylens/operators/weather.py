@@ -13,10 +13,12 @@ def passes_temperature(f_col: str = "avg_tmpr_f", c_col: str = "avg_tmpr_c",
     """Either temperature strictly above its threshold.
 
     A null reading is not above anything, but the row still passes when the
-    other reading is. Note that for consistent readings the Fahrenheit test
+    other reading is; with both unknown the test is null, which filters and
+    conditional counts treat as failing. Left bare, the test is pushed down to
+    the Parquet scan. Note that for consistent readings the Fahrenheit test
     alone decides (0 F is about -17.8 C), so freezing days pass.
     """
-    return F.coalesce((F.col(f_col) > f_above) | (F.col(c_col) > c_above), F.lit(False))
+    return (F.col(f_col) > f_above) | (F.col(c_col) > c_above)
 
 
 def passing_weather(weather: DataFrame, f_above: float = 0.0, c_above: float = 0.0) -> DataFrame:

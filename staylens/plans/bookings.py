@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import legacy_epoch_seconds, month_start, parse_iso_date, utc_date
-from staylens.functions.stays import ERRONEOUS, register_classifier
+from staylens.functions.stays import is_valid_stay, register_classifier
 from staylens.functions.text import country_code, normalize_place
 from staylens.operators.bookings import latest_versions, with_stay
 from staylens.operators.joins import join_dimension
@@ -31,7 +31,7 @@ def _current(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 
 def _valid():
-    return F.col("stay_type") != F.lit(ERRONEOUS)
+    return is_valid_stay("diff_days")
 
 
 def _hotel():
@@ -306,7 +306,7 @@ def hotel_erroneous_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hotel, the share of current bookings whose dates make no valid stay."""
     cur = _current(spark, data_dir).where(_hotel())
     return (cur.groupBy("hotel_id").agg(
-        F.count(F.lit(1)).alias("bookings"), F.count_if(~_valid()).alias("erroneous"))
+        F.count(F.lit(1)).alias("bookings"), F.count_if(~F.coalesce(_valid(), F.lit(False))).alias("erroneous"))
         .withColumn("rate", F.col("erroneous") / F.col("bookings")))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.stays import ERRONEOUS
+from staylens.functions.stays import is_valid_stay
 from staylens.operators.joins import join_dimension
 from staylens.operators.weather import passing_counts_per_hotel
 from staylens.plans.bookings import current_stays
@@ -47,7 +47,7 @@ GROUP BY 1
 def approx_stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th-percentile valid stay per hotel over current bookings."""
     cur = current_stays(Tables(data_dir).bookings(spark)).where(
-        F.col("hotel_id").isNotNull() & (F.col("stay_type") != ERRONEOUS))
+        F.col("hotel_id").isNotNull() & is_valid_stay("diff_days"))
     q = F.percentile_approx("diff_days", [0.5, 0.9], QUANTILE_ACCURACY)
     return (cur.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("stays"), q.alias("_q"))
             .select("hotel_id", "stays", F.col("_q")[0].cast("int").alias("median_nights"),
