@@ -125,3 +125,26 @@ def test_late_rows_and_restarts_in_sliding_windows(spark, tmp_folder):
                 for r in spark.read.parquet(out).collect()}
         assert rows - seen == set(expected), i
         seen = rows
+
+
+def test_search_stream_keeps_ids_across_restart(spark, sf0001, tmp_folder):
+    from staylens.plans.enrichment import SEARCH_DOCUMENT
+    from staylens.sinks.search import read_bulk_documents
+    first, second = _split_bookings(sf0001)
+    landing, weather = f"{tmp_folder}/bookings", f"{tmp_folder}/weather"
+    _land(first, landing, "a.parquet")
+    _land(pq.read_table(f"{sf0001}/hotel_weather.parquet"), weather, "w.parquet")
+    out, ckpt = f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    for step in (0, 1):
+        if step:
+            _land(second, landing, "b.parquet")
+        jobs.start_enrich_to_search(spark, landing, weather, out, ckpt,
+                                    available_now=True).awaitTermination()
+    docs = read_bulk_documents(spark, out, SEARCH_DOCUMENT)
+    t = Tables(sf0001)
+    assert rows_of(docs.drop("timestamp", "doc_id")) == rows_of(enrich(t.bookings(spark), t.weather(spark)))
+    per_key = docs.groupBy("id", "hotel_id", "wthr_date").agg(F.countDistinct("doc_id").alias("n"))
+    assert per_key.where("n != 1").count() == 0
+    assert docs.select("doc_id").distinct().count() == per_key.count()
+    # Two micro-batches, two stamps: each batch stamps its rows once.
+    assert docs.select("timestamp").distinct().count() == 2
