@@ -10,6 +10,8 @@ current and a restart resumes from it; the half-written folder is never
 reused. Reapplying a batch already recorded is skipped, and since "latest
 wins" is idempotent, even a forced replay changes nothing.
 
+Only the ids a batch names are re-decided; the rest of the stored table is
+filtered by a broadcast of those ids and copied through without a shuffle.
 Writing a new snapshot is what cuts the lineage between batches: each merge
 starts from files, never from the plans of earlier batches.
 """
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from staylens.operators.bookings import latest_versions
+from staylens.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 
 
 def _commits(spark: SparkSession, table: str) -> list[dict]:
@@ -78,28 +81,50 @@ def publish_snapshot(df: DataFrame, table: str, version: int, batch_id: str | No
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str,
-                columns: list[str] | None = None, partitions: int | None = None) -> bool:
+                columns: list[str] | None = None, partitions: int | None = None,
+                max_broadcast_ids: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Merge one batch into the table; returns False if it was merged before.
 
     ``columns`` fixes the table's column order (default: the batch's).
     ``partitions`` sets how many files the snapshot is written as; rows are
     hash-partitioned by id, so each id lives in one file.
+    ``max_broadcast_ids`` bounds the batch ids that may be broadcast to
+    filter the stored table (see ``_merge_into``).
     """
     latest = _latest(spark, table)
     if latest is not None and batch_id in latest["batches"]:
         return False
     cols = columns or batch.columns
     rows = batch.select(*cols)
-    if latest is not None:
-        current = spark.read.parquet(f"{table}/snapshots/{latest['snapshot']}")
-        rows = current.select(*cols).unionByName(rows)
-    merged = latest_versions(rows)
+    if latest is None:
+        merged = latest_versions(rows)
+    else:
+        current = spark.read.parquet(f"{table}/snapshots/{latest['snapshot']}").select(*cols)
+        merged = _merge_into(current, rows, max_broadcast_ids)
     if partitions:
         merged = merged.repartition(partitions, "id")
     version = latest["version"] + 1 if latest else 1
     return publish_snapshot(merged, table, version, batch_id)
 
 
+def _merge_into(current: DataFrame, batch: DataFrame, max_broadcast_ids: int) -> DataFrame:
+    """Latest version per id over the stored table and a batch.
+
+    When the batch's distinct ids are proven few, only they are re-decided:
+    the stored rows of those ids join the batch in the version pick, and the
+    rest of the table passes through a broadcast anti-join, so it is scanned
+    and rewritten but never shuffled. A batch with more ids than that (a
+    backfill) takes the plain path: one version pick over table and batch.
+    """
+    ids = batch.select("id").distinct()
+    ids_b, fits = checked_broadcast(ids, max_broadcast_ids)
+    if not fits:
+        return latest_versions(current.unionByName(batch))
+    untouched = current.join(ids_b, "id", "left_anti")
+    touched = current.join(ids_b, "id", "left_semi")
+    return untouched.unionByName(latest_versions(touched.unionByName(batch)))
+
+
 def merge_stream_batch(table: str, columns: list[str] | None = None,
                        partitions: int | None = None):
     """A ``foreachBatch`` function merging each micro-batch into ``table``.
@@ -108,6 +133,12 @@ def merge_stream_batch(table: str, columns: list[str] | None = None,
     restart is recognized and skipped.
     """
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch.sparkSession, table, batch, f"micro-batch-{epoch_id}",
-                    columns=columns, partitions=partitions)
+        # The micro-batch is read more than once (its ids, then its rows);
+        # keep it rather than re-reading the source files.
+        batch.persist()
+        try:
+            merge_batch(batch.sparkSession, table, batch, f"micro-batch-{epoch_id}",
+                        columns=columns, partitions=partitions)
+        finally:
+            batch.unpersist()
     return merge
