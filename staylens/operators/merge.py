@@ -19,6 +19,7 @@ starts from files, never from the plans of earlier batches.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,26 @@ from staylens.operators.bookings import latest_versions
 from staylens.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 
 
-def _commits(spark: SparkSession, table: str) -> list[dict]:
-    """Commit records, oldest first. One small record per snapshot."""
+_COMMIT = re.compile(r"/commits/v(\d{8})-[0-9a-f]+/[^/]+$")
+
+
+def _latest_commit_file(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest commit record, found from file names alone.
+
+    Only the listing is read, never the older records, so finding the
+    current snapshot costs one small file read however long the log is.
+    """
     try:
-        lines = (spark.read.option("recursiveFileLookup", "true")
-                 .text(f"{table}/commits").collect())
+        paths = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(f"{table}/commits").select("path").collect())
     except AnalysisException:
-        return []
-    records = [json.loads(r.value) for r in lines if r.value]
-    return sorted(records, key=lambda r: r["version"])
+        return None
+    best = None
+    for row in paths:
+        m = _COMMIT.search(row.path)
+        if m and (best is None or int(m.group(1)) > best[0]):
+            best = (int(m.group(1)), row.path)
+    return best[1] if best else None
 
 
 def _commit(spark: SparkSession, table: str, record: dict) -> None:
@@ -46,8 +58,10 @@ def _commit(spark: SparkSession, table: str, record: dict) -> None:
 
 
 def _latest(spark: SparkSession, table: str) -> dict | None:
-    records = _commits(spark, table)
-    return records[-1] if records else None
+    path = _latest_commit_file(spark, table)
+    if path is None:
+        return None
+    return json.loads(spark.read.text(path).first().value)
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame | None:
@@ -59,15 +73,27 @@ def current_table(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def merged_batches(spark: SparkSession, table: str) -> set[str]:
-    """Ids of the batches merged into the newest snapshot."""
+    """Names of the batches merged into the newest snapshot."""
     latest = _latest(spark, table)
     return set(latest["batches"]) if latest else set()
 
 
-def publish_snapshot(df: DataFrame, table: str, version: int, batch_id: str | None = None) -> bool:
+def _already_merged(latest: dict | None, batch_id: str | None, epoch: int | None) -> bool:
+    if latest is None:
+        return False
+    if epoch is not None:
+        return latest.get("epoch") is not None and epoch <= latest["epoch"]
+    return batch_id in latest["batches"]
+
+
+def publish_snapshot(df: DataFrame, table: str, version: int, batch_id: str | None = None,
+                     epoch: int | None = None) -> bool:
     """Write ``df`` as snapshot ``version`` of ``table`` unless already committed.
 
-    Returns False when that version was committed before (a replay).
+    Returns False when that version was committed before (a replay). A named
+    batch is added to the record's list of batches; a stream's micro-batch is
+    recorded as the last merged ``epoch`` (micro-batches run in order), so the
+    record stays small however long the stream runs.
     """
     spark = df.sparkSession
     latest = _latest(spark, table)
@@ -75,24 +101,30 @@ def publish_snapshot(df: DataFrame, table: str, version: int, batch_id: str | No
         return False
     name = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(f"{table}/snapshots/{name}")
-    batches = sorted(set(latest["batches"] if latest else []) | ({batch_id} if batch_id else set()))
-    _commit(spark, table, {"version": version, "snapshot": name, "batches": batches})
+    batches = set(latest["batches"] if latest else [])
+    if batch_id is not None and epoch is None:
+        batches.add(batch_id)
+    last_epoch = epoch if epoch is not None else (latest or {}).get("epoch")
+    _commit(spark, table, {"version": version, "snapshot": name, "batches": sorted(batches),
+                           "epoch": last_epoch})
     return True
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str,
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str | None,
                 columns: list[str] | None = None, partitions: int | None = None,
-                max_broadcast_ids: int = DEFAULT_BROADCAST_ROWS) -> bool:
+                max_broadcast_ids: int = DEFAULT_BROADCAST_ROWS,
+                epoch: int | None = None) -> bool:
     """Merge one batch into the table; returns False if it was merged before.
 
     ``columns`` fixes the table's column order (default: the batch's).
     ``partitions`` sets how many files the snapshot is written as; rows are
     hash-partitioned by id, so each id lives in one file.
     ``max_broadcast_ids`` bounds the batch ids that may be broadcast to
-    filter the stored table (see ``_merge_into``).
+    filter the stored table (see ``_merge_into``). A stream passes its
+    micro-batch number as ``epoch`` instead of a name.
     """
     latest = _latest(spark, table)
-    if latest is not None and batch_id in latest["batches"]:
+    if _already_merged(latest, batch_id, epoch):
         return False
     cols = columns or batch.columns
     rows = batch.select(*cols)
@@ -104,7 +136,7 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str
     if partitions:
         merged = merged.repartition(partitions, "id")
     version = latest["version"] + 1 if latest else 1
-    return publish_snapshot(merged, table, version, batch_id)
+    return publish_snapshot(merged, table, version, batch_id, epoch)
 
 
 def _merge_into(current: DataFrame, batch: DataFrame, max_broadcast_ids: int) -> DataFrame:
@@ -129,16 +161,16 @@ def merge_stream_batch(table: str, columns: list[str] | None = None,
                        partitions: int | None = None):
     """A ``foreachBatch`` function merging each micro-batch into ``table``.
 
-    The micro-batch id names the batch, so a micro-batch replayed after a
-    restart is recognized and skipped.
+    The micro-batch number is recorded with each snapshot, so a micro-batch
+    replayed after a restart is recognized and skipped.
     """
     def merge(batch: DataFrame, epoch_id: int) -> None:
         # The micro-batch is read more than once (its ids, then its rows);
         # keep it rather than re-reading the source files.
         batch.persist()
         try:
-            merge_batch(batch.sparkSession, table, batch, f"micro-batch-{epoch_id}",
-                        columns=columns, partitions=partitions)
+            merge_batch(batch.sparkSession, table, batch, None, columns=columns,
+                        partitions=partitions, epoch=epoch_id)
         finally:
             batch.unpersist()
     return merge
