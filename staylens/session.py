@@ -9,14 +9,20 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. Times are read and bucketed in UTC, the
 # adaptive planner re-plans joins and shuffle widths from runtime sizes and
 # splits skewed join partitions, and streaming state lives in RocksDB so that
-# it may exceed executor memory.
+# it may exceed executor memory, with changelog checkpoints so that each
+# micro-batch uploads only its changes.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    _STATE_PROVIDER: ROCKSDB_STATE,
+    _CHANGELOG: "true",
     "spark.ui.enabled": "false",
 }
 
@@ -62,3 +68,15 @@ def scratch_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the scratch root for one run."""
     return f"{scratch_root(spark)}/staylens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a provider.
+
+    Spark's default provider holds all state in executor memory, which a
+    long-running join, window or dedupe outgrows. A checkpoint keeps the
+    provider it started with, so this only affects new queries.
+    """
+    if spark.conf.get(_STATE_PROVIDER, _IN_MEMORY_STATE) == _IN_MEMORY_STATE:
+        spark.conf.set(_STATE_PROVIDER, ROCKSDB_STATE)
+        spark.conf.set(_CHANGELOG, "true")
