@@ -47,11 +47,11 @@ def hot_keys(big: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) ->
     driver is bounded. Counting is a partial aggregate: each task combines its
     own rows first, so a hot key does not overload one reducer.
     """
-    total = big.count()
-    if total == 0:
-        return []
-    rows = (big.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= F.lit(min_share * total))
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    # The total is summed from the per-key counts (null keys included), so the
+    # big side is scanned and shuffled once; the subquery reuses that exchange.
+    total = counts.select(F.sum("_rows")).scalar()
+    rows = (counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share)))
             .select(key).collect())
     return [r[0] for r in rows]
 
@@ -94,7 +94,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     per salt, so each pair still meets exactly once. Only for inner, left,
     semi and anti joins, where each row of ``big`` is judged on its own.
     """
-    salted_big = big.withColumn("_salt", F.floor(F.rand() * salts).cast("int"))
+    # A seeded draw: a retried task draws the same salts for the same rows.
+    salted_big = big.withColumn("_salt", F.floor(F.rand(seed=29) * salts).cast("int"))
     salted_small = small.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

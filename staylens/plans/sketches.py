@@ -64,10 +64,12 @@ def approx_heavy_hitter_hotels(spark: SparkSession, data_dir: str,
     These are the keys to split off or salt before a shuffle on hotel id.
     """
     b = Tables(data_dir).bookings(spark).select("hotel_id")
-    total = b.select(F.count(F.lit(1))).scalar()
-    counts = b.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id").agg(
-        F.count(F.lit(1)).alias("rows"))
-    return (counts.select("hotel_id", (F.col("rows") / total).alias("share"))
+    counts = b.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rows"))
+    # Null hotel ids count in the total; it is summed from the per-hotel
+    # counts, so the feed is scanned once and the subquery reuses the shuffle.
+    total = counts.select(F.sum("rows")).scalar()
+    return (counts.where(F.col("hotel_id").isNotNull())
+            .select("hotel_id", (F.col("rows") / total).alias("share"))
             .where(F.col("share") >= min_share))
 
 
