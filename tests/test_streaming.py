@@ -148,3 +148,16 @@ def test_search_stream_keeps_ids_across_restart(spark, sf0001, tmp_folder):
     assert docs.select("doc_id").distinct().count() == per_key.count()
     # Two micro-batches, two stamps: each batch stamps its rows once.
     assert docs.select("timestamp").distinct().count() == 2
+
+
+def test_stream_join_with_weather_as_headerless_csv(spark, sf0001, tmp_folder):
+    first, _ = _split_bookings(sf0001)
+    landing, weather = f"{tmp_folder}/bookings", f"{tmp_folder}/weather_csv"
+    _land(first, landing, "a.parquet")
+    Tables(sf0001).weather_feed(spark).write.csv(weather, header=False)
+    out, ckpt = f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    jobs.start_enrich_to_parquet(spark, landing, weather, out, ckpt, weather_format="csv",
+                                 available_now=True).awaitTermination()
+    t = Tables(sf0001)
+    expected = enrich(t.bookings(spark).where("ci_year = 2016"), t.weather(spark))
+    assert rows_of(spark.read.schema(ENRICHED).parquet(out)) == rows_of(expected)
