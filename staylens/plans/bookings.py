@@ -280,7 +280,7 @@ def booking_lead_time_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame
 LEAD_TIME_SQL = f"""
 WITH {CURRENT_CTE},
 l AS (
-  SELECT hotel_id, CAST(date_diff('day', CAST(date_time AS DATE), srch_ci) AS INTEGER) AS lead_days
+  SELECT hotel_id, CAST(date_diff('day', CAST(timezone('UTC', date_time) AS DATE), srch_ci) AS INTEGER) AS lead_days
   FROM current_bookings WHERE hotel_id IS NOT NULL AND srch_ci IS NOT NULL
 )
 SELECT hotel_id, count(*) AS bookings, avg(lead_days) AS avg_lead_days,
@@ -297,7 +297,7 @@ def bookings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOOKINGS_PER_DAY_SQL = """
-SELECT CAST(date_time AS DATE) AS day, count(*) AS rows, count(DISTINCT id) AS bookings
+SELECT CAST(timezone('UTC', date_time) AS DATE) AS day, count(*) AS rows, count(DISTINCT id) AS bookings
 FROM bookings GROUP BY 1
 """
 
