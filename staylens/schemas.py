@@ -22,10 +22,6 @@ BOOKINGS = T.StructType([
 
 BOOKING_COLUMNS = [f.name for f in BOOKINGS.fields]
 
-# A year directory holds the booking columns without ``ci_year``; the
-# directory name carries it.
-BOOKINGS_IN_YEAR = T.StructType([f for f in BOOKINGS.fields if f.name != "ci_year"])
-
 # The hotel-weather feed: headerless comma-separated text, so columns are
 # positional. Used ones: _c0 hotel id, _c7 latitude, _c8 longitude,
 # _c11 average temperature in Fahrenheit, _c12 in Celsius, _c13 reading day.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.schemas import BOOKING_COLUMNS, BOOKINGS
 
@@ -29,20 +31,27 @@ def read_booking_years(spark: SparkSession, root: str, years: Iterable[int]) ->
     return df.where(F.col("ci_year").isin(years))
 
 
+_YEAR_DIR = re.compile(r"^(.*)/ci_year=\d+/?$")
+
+
 def read_year_feeds(spark: SparkSession, paths: Sequence[str], base_path: str | None = None,
-                    by_name: bool = True) -> DataFrame:
+                    by_name: bool = True, schema: T.StructType | None = BOOKINGS) -> DataFrame:
     """Combine per-year feeds into one bookings relation, keeping duplicates.
 
-    Columns are matched by name, so feeds that list them in another order
-    cannot mix values across columns. ``by_name=False`` restores the old
-    positional union. With ``base_path`` set, the ``ci_year=`` directory name
-    is kept as a column.
+    Each feed is read with the declared schema (``schema=None`` takes the
+    files' own). A path that is a ``ci_year=YYYY`` directory keeps the year
+    as a column, read from the directory name; ``base_path`` sets the root
+    for other layouts. Columns are matched by name, so feeds that list them
+    in another order cannot mix values across columns; ``by_name=False``
+    restores the old positional union.
     """
     frames = []
     for path in paths:
-        reader = spark.read
-        if base_path:
-            reader = reader.option("basePath", base_path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        match = _YEAR_DIR.match(path)
+        root = base_path or (match.group(1) if match else None)
+        if root:
+            reader = reader.option("basePath", root)
         frames.append(reader.parquet(path))
     return union_feeds(frames, by_name=by_name)
 
