@@ -161,3 +161,17 @@ def test_stream_join_with_weather_as_headerless_csv(spark, sf0001, tmp_folder):
     t = Tables(sf0001)
     expected = enrich(t.bookings(spark).where("ci_year = 2016"), t.weather(spark))
     assert rows_of(spark.read.schema(ENRICHED).parquet(out)) == rows_of(expected)
+
+
+def test_stream_schema_taken_from_files_present(spark, sf0001, tmp_folder):
+    from staylens.sources import stream_schema_from_files
+    first, _ = _split_bookings(sf0001)
+    landing = f"{tmp_folder}/bookings"
+    _land(first, landing, "a.parquet")
+    schema = stream_schema_from_files(spark, landing)
+    assert schema.fieldNames() == BOOKINGS.fieldNames()
+    stream = spark.readStream.schema(schema).parquet(landing)
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_folder}/ck")
+         .trigger(availableNow=True).start(f"{tmp_folder}/out"))
+    q.awaitTermination()
+    assert spark.read.parquet(f"{tmp_folder}/out").count() == first.num_rows
