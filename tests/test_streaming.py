@@ -175,3 +175,34 @@ def test_stream_schema_taken_from_files_present(spark, sf0001, tmp_folder):
          .trigger(availableNow=True).start(f"{tmp_folder}/out"))
     q.awaitTermination()
     assert spark.read.parquet(f"{tmp_folder}/out").count() == first.num_rows
+
+
+def test_processing_time_windows_close_when_later_rows_arrive(spark, sf0001, tmp_folder):
+    import time as clock
+    first, second = _split_bookings(sf0001)
+    landing, weather = f"{tmp_folder}/bookings", f"{tmp_folder}/weather"
+    _land(first, landing, "a.parquet")
+    _land(pq.read_table(f"{sf0001}/hotel_weather.parquet"), weather, "w.parquet")
+    out, ckpt = f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    q = jobs.start_processing_time_counts(spark, landing, weather, out, ckpt, window="2 seconds",
+                                          slide="1 second", delay="1 second", trigger_seconds=1)
+    try:
+        q.processAllAvailable()
+        clock.sleep(4)
+        _land(second, landing, "b.parquet")
+        q.processAllAvailable()
+        clock.sleep(3)
+    finally:
+        q.stop()
+    t = Tables(sf0001)
+    expected = {(r.hotel_id, r.stay_type): r["count"] for r in
+                enrich(t.bookings(spark).where("ci_year = 2016"), t.weather(spark))
+                .groupBy("hotel_id", "stay_type").count().collect()}
+    emitted = spark.read.parquet(out).collect()
+    starts = sorted({r.window_start for r in emitted})
+    # Every row of the first file carries one stamp, so it lands in the two
+    # windows that cover it; the second file's windows are still open.
+    assert len(starts) == 2
+    for start in starts:
+        got = {(r.hotel_id, r.stay_type): r["count"] for r in emitted if r.window_start == start}
+        assert got == expected
