@@ -157,7 +157,8 @@ def test_stream_join_with_weather_as_headerless_csv(spark, sf0001, tmp_folder):
     Tables(sf0001).weather_feed(spark).write.csv(weather, header=False)
     out, ckpt = f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
     jobs.start_enrich_to_parquet(spark, landing, weather, out, ckpt, weather_format="csv",
-                                 available_now=True).awaitTermination()
+                                 available_now=True, files_per_batch=1).awaitTermination()
+    assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 1
     t = Tables(sf0001)
     expected = enrich(t.bookings(spark).where("ci_year = 2016"), t.weather(spark))
     assert rows_of(spark.read.schema(ENRICHED).parquet(out)) == rows_of(expected)
