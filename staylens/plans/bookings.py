@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import legacy_epoch_seconds, month_start, parse_iso_date, utc_date
+from staylens.functions.dates import (
+    legacy_epoch_seconds,
+    month_blind_date,
+    month_start,
+    parse_iso_date,
+    utc_date,
+)
 from staylens.functions.stays import is_valid_stay, register_classifier
 from staylens.functions.text import country_code, normalize_place
 from staylens.operators.bookings import latest_versions, with_stay
@@ -62,8 +68,8 @@ def month_blind_stay_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Tables(data_dir).bookings(spark)
     ci = parse_iso_date("srch_ci")
     co = parse_iso_date("srch_co")
-    blind_ci = F.make_date(F.year(ci), F.lit(1), F.dayofmonth(ci))
-    blind_co = F.make_date(F.year(co), F.lit(1), F.dayofmonth(co))
+    blind_ci = month_blind_date(ci)
+    blind_co = month_blind_date(co)
     return b.select(
         "id", "date_time",
         legacy_epoch_seconds(ci).alias("ci_epoch_seconds"),
