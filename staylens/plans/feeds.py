@@ -54,6 +54,6 @@ def upsert_current_bookings(spark: SparkSession, table: str,
     return current_table(spark, table)
 
 
-# Reference statements over the bookings table the feeds were laid out from.
+# Statements of the expected results, over the bookings table the feeds were laid out from.
 YEAR_2016_BOOKINGS_SQL = "SELECT * FROM bookings WHERE ci_year IN (2016)"
 ALL_FEED_ROWS_SQL = "SELECT * FROM bookings"

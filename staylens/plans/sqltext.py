@@ -1,10 +1,10 @@
-"""SQL building blocks for the reference SQL beside each job.
+"""SQL building blocks for the statements of each job's expected result.
 
-The jobs themselves are DataFrame plans. Some have a reference statement in
-portable SQL (run by DuckDB in the tests) over views named ``bookings``,
-``hotel_weather`` and ``hotels``; these fragments spell out the shared rules
-once: the strict date reading, the stay classes, current bookings and the
-enriched rows.
+The jobs themselves are DataFrame plans. Some carry a statement of their
+expected result in portable SQL (run by DuckDB in the tests) over views named
+``bookings``, ``hotel_weather`` and ``hotels``; these fragments spell out the
+shared rules once: the strict date reading, the stay classes, current
+bookings and the enriched rows.
 """
 
 # Exact YYYY-MM-DD in ASCII digits naming a real day, else null.
