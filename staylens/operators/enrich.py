@@ -63,7 +63,7 @@ def enrich(bookings: DataFrame, weather: DataFrame, date_mode: str = CALENDAR,
     return joined.select(*ENRICHED_COLUMNS, *extra)
 
 
-def enriched_counts(measured: DataFrame, weather: DataFrame,
+def enriched_counts(measured: DataFrame, weather: DataFrame | None,
                     by: Sequence[str] = ("hotel_id", "stay_type"),
                     passing: DataFrame | None = None) -> DataFrame:
     """Enriched-row counts per group, computed without the fan-out.
@@ -71,7 +71,8 @@ def enriched_counts(measured: DataFrame, weather: DataFrame,
     ``measured`` holds booking rows (with a hotel id) and the group columns;
     each row stands for as many enriched rows as its hotel has passing
     readings. The group must include ``hotel_id``. ``passing`` may supply the
-    per-hotel counts (``hotel_id``, ``passing``) when the caller has them.
+    per-hotel counts (``hotel_id``, ``passing``) when the caller has them, in
+    which case ``weather`` is not read.
     """
     if "hotel_id" not in by:
         raise ValueError("the grouping must include hotel_id")
