@@ -207,3 +207,17 @@ def test_processing_time_windows_close_when_later_rows_arrive(spark, sf0001, tmp
     for start in starts:
         got = {(r.hotel_id, r.stay_type): r["count"] for r in emitted if r.window_start == start}
         assert got == expected
+
+
+def test_dedupe_collapses_copies_before_the_shuffle(spark, sf0001, tmp_folder):
+    b = pq.read_table(f"{sf0001}/bookings.parquet")
+    landing = f"{tmp_folder}/bookings"
+    # Made-up heavy copies: one version repeated many times across two files.
+    hot = pa.concat_tables([b.slice(0, 1)] * 300)
+    _land(pa.concat_tables([b, hot]), landing, "a.parquet")
+    _land(hot, landing, "b.parquet")
+    out, ckpt = f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    jobs.start_dedupe_bookings(spark, landing, out, ckpt, collapse_copies=True,
+                               available_now=True).awaitTermination()
+    expected = Tables(sf0001).bookings(spark).distinct()
+    assert rows_of(spark.read.schema(BOOKINGS).parquet(out)) == rows_of(expected)
