@@ -41,7 +41,8 @@ def stays(bookings: DataFrame, date_mode: str = CALENDAR, keep: Sequence[str] =
 
 def enrich(bookings: DataFrame, weather: DataFrame, date_mode: str = CALENDAR,
            keep: Sequence[str] = (), static_weather: bool = True,
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+           stream_salts: int = 1) -> DataFrame:
     """Enriched stays, one row per (booking row, passing weather row) pair.
 
     ``weather`` has named columns (see ``name_weather_columns``). Dates are
@@ -50,6 +51,13 @@ def enrich(bookings: DataFrame, weather: DataFrame, date_mode: str = CALENDAR,
     standard ones. With ``static_weather`` the weather side is broadcast when a
     bounded count proves it small, else shuffled with hot hotels split off;
     set it to False when the weather is itself a stream.
+
+    For two streams, ``stream_salts`` > 1 spreads each hotel over that many
+    join keys: a booking takes a salt from a hash of its own fields (the same
+    on every replay), and every weather row is copied once per salt. The
+    pairs are unchanged; a hot hotel's bookings and state are split across
+    that many tasks, at the cost of that many copies of the (small) weather
+    state.
     """
     measured = stays(bookings, date_mode, keep)
     readings = (passing_weather(weather).where(F.col("hotel_id").isNotNull())
@@ -57,6 +65,13 @@ def enrich(bookings: DataFrame, weather: DataFrame, date_mode: str = CALENDAR,
     if static_weather:
         joined = join_dimension(measured, readings, "hotel_id",
                                 max_broadcast_rows=max_broadcast_rows)
+    elif stream_salts > 1:
+        salt = F.pmod(F.xxhash64(*BOOKING_KEYS), F.lit(stream_salts)).cast("int")
+        joined = (measured.withColumn("_salt", salt)
+                  .join(readings.withColumn(
+                      "_salt", F.explode(F.sequence(F.lit(0), F.lit(stream_salts - 1)))),
+                        ["hotel_id", "_salt"])
+                  .drop("_salt"))
     else:
         joined = measured.join(readings, "hotel_id")
     extra = [c for c in keep if c not in ENRICHED_COLUMNS]

@@ -221,3 +221,18 @@ def test_dedupe_collapses_copies_before_the_shuffle(spark, sf0001, tmp_folder):
                                available_now=True).awaitTermination()
     expected = Tables(sf0001).bookings(spark).distinct()
     assert rows_of(spark.read.schema(BOOKINGS).parquet(out)) == rows_of(expected)
+
+
+def test_salted_stream_join_gives_the_same_pairs(spark, sf0001, tmp_folder):
+    first, second = _split_bookings(sf0001)
+    landing, weather = f"{tmp_folder}/bookings", f"{tmp_folder}/weather"
+    _land(first, landing, "a.parquet")
+    _land(pq.read_table(f"{sf0001}/hotel_weather.parquet"), weather, "w.parquet")
+    out, ckpt = f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    for step in (0, 1):
+        if step:
+            _land(second, landing, "b.parquet")
+        jobs.start_enrich_to_parquet(spark, landing, weather, out, ckpt, salts=4,
+                                     available_now=True).awaitTermination()
+    t = Tables(sf0001)
+    assert rows_of(spark.read.schema(ENRICHED).parquet(out)) == rows_of(enrich(t.bookings(spark), t.weather(spark)))
