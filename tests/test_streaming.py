@@ -236,3 +236,22 @@ def test_salted_stream_join_gives_the_same_pairs(spark, sf0001, tmp_folder):
                                      available_now=True).awaitTermination()
     t = Tables(sf0001)
     assert rows_of(spark.read.schema(ENRICHED).parquet(out)) == rows_of(enrich(t.bookings(spark), t.weather(spark)))
+
+
+def test_stateful_streams_use_disk_backed_state(spark):
+    from staylens.session import ROCKSDB_STATE, use_disk_backed_state
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        use_disk_backed_state(spark)
+        assert spark.conf.get(key) == ROCKSDB_STATE
+        # A provider the session names itself is left alone.
+        spark.conf.set(key, "com.example.CustomStateStoreProvider")
+        use_disk_backed_state(spark)
+        assert spark.conf.get(key) == "com.example.CustomStateStoreProvider"
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
