@@ -23,7 +23,8 @@ TABLE_JOBS = {
     f.__name__: f for f in (
         reports.count_stays, reports.hotel_window_total, reports.hotel_class_share,
         reports.hotel_stay_summary, reports.stay_report_month_blind, reports.stay_report_mode_diff,
-        reports.stay_report_current, reports.stay_class_totals,
+        reports.stay_report_current, reports.stay_report_current_by_country,
+        reports.stay_class_totals,
         reports.avg_temperature_by_stay_class, reports.distinct_stays_per_hotel,
         enrichment.enrich_stays, enrichment.enrich_current_stays, enrichment.booking_weather_pairs,
         enrichment.passing_weather, enrichment.read_weather, enrichment.stay_weather_during_stay,
