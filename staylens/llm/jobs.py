@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import exact_dedup, packing, simhash
+from staylens.llm import exact_dedup, neighbours, packing, simhash, toxicity
 from staylens.llm import token_counts as counts
 
 TOKEN_LIMIT = 4096
@@ -52,3 +52,23 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its group of near-duplicates."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding, by inner product."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned without the fifth of them that is held out."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, labels.where(~held_out))
+    return (toxicity.with_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a model learned from ``labels`` does not call toxic."""
+    scored = toxicity.with_toxicity(docs, toxicity.train(docs, labels), score_col="_score")
+    return scored.where("_score < 0.5").drop("_score")
