@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import exact_dedup, neighbours, packing, simhash, toxicity
+from staylens.llm import byte_bpe, exact_dedup, neighbours, packing, simhash, toxicity
 from staylens.llm import token_counts as counts
 
 TOKEN_LIMIT = 4096
@@ -38,6 +38,15 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(_table(spark, data_dir, "documents"))
 
 
+def encoded_texts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
+    vocabulary = _tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir)
+    encoded = byte_bpe.encode(_table(spark, data_dir, "documents"), vocabulary)
+    return byte_bpe.decode(encoded, vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every document, or piece of one, in training sequences of 2,048 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"), tokenizer_dir)
