@@ -1,83 +1,29 @@
 """Byte-level BPE over a whole corpus, with each distinct word encoded once.
 
 Running text repeats its words, so encoding is dealt out by word, not by text:
-
-1. Each task splits its texts into pre-tokens and gathers them in blocks of
-   about ``BLOCK_BYTES`` of text. A block lists its distinct words, dealt into
-   buckets by hash, and writes every text as the positions of its words in
-   that list.
-2. The word lists are shuffled by bucket, so that all blocks' copies of a word
-   meet in one task, which encodes it once and answers every block.
-3. The answers are joined back to their block, where each text's ids are put
-   together by position.
-
-A very common word costs one entry per block, never one per occurrence. Lists
-and positions travel compressed. Decoding looks ids up in the table of token
-bytes, whose size is that of the vocabulary.
+the pre-tokens of all texts are shuffled as lists of distinct words, encoded,
+joined back and put together by position (see ``word_blocks``). Decoding looks
+ids up in the table of token bytes, whose size is that of the vocabulary.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from staylens.llm.byte_vocabulary import SPLIT_PATTERN, encoding, read_ranks
-from staylens.llm.columns import id_and_text, written
-
-BLOCK_BYTES = 16_000_000
-_TEXTS = -1  # the bucket of the row that holds a block's texts
-
-
-def _squeeze(raw: bytes) -> bytes:
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
-
-
-def _expand(packed: bytes) -> bytes:
-    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
-
-
-def _squeeze_numbers(numbers: np.ndarray) -> bytes:
-    """32-bit numbers; the bytes of equal weight stand together and compress well."""
-    return _squeeze(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
-
+from staylens.llm.columns import id_and_text
+from staylens.llm.word_blocks import answers_in_place, expand_words, split_texts, squeeze_numbers, texts_of
 
-def _expand_numbers(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(_expand(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
-
-class _Numbers(dict):
-    """Numbers words in the order in which they are first met."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = n = len(self)
-        return n
-
-
-def _block_rows(block: int, ids: list, texts: list[np.ndarray], numbers: _Numbers, buckets: int) -> list[tuple]:
-    """One row with the texts of a block, and one per bucket with its words."""
-    words = list(numbers)
-    bucket = np.array([zlib.crc32(word.encode()) % buckets for word in words], np.int64)
-    order = np.argsort(bucket, kind="stable")
-    place = np.empty(len(words), np.int64)
-    place[order] = np.arange(len(words))
-    flat = place[np.concatenate(texts)] if words else np.empty(0, np.int64)
-    rows = [(block, _TEXTS, ids, [len(t) for t in texts], _squeeze_numbers(flat))]
-    ends = np.cumsum(np.bincount(bucket, minlength=buckets)) if words else []
-    start = 0
-    for b, end in enumerate(ends):
-        if end > start:
-            rows.append((block, b, None, None, _squeeze(json.dumps([words[i] for i in order[start:end]]).encode())))
-        start = end
-    return rows
+def pretokens(text: str) -> list[str]:
+    return regex.findall(SPLIT_PATTERN, text)
 
 
 def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -90,79 +36,45 @@ def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_c
     empty result. ``buckets``, the number of tasks that share the distinct
     words, is the session's number of shuffle partitions by default.
     """
-    texts = id_and_text(docs, id_col, text_col)
+    texts = id_and_text(docs, id_col, text_col).withColumn("marked", F.lit(False))
     id_type = texts.schema["doc_id"].dataType
+    arrow_type = to_arrow_type(id_type)
     spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranks = spark.sparkContext.broadcast(read_ranks(vocabulary_file))
-    layout = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("doc_ids", pa.list_(to_arrow_type(id_type))),
-                        ("sizes", pa.list_(pa.int32())), ("data", pa.binary())])
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(SPLIT_PATTERN).findall
-        block = TaskContext.get().partitionId() << 32
-        ids, found, numbers, size = [], [], _Numbers(), 0
-
-        def finished() -> pa.RecordBatch:
-            rows = _block_rows(block, ids, found, numbers, buckets)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), layout, strict=True)], schema=layout)
-
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_py()
-                words = find(text)
-                ids.append(doc_id)
-                found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-                size += len(text)
-                if size >= BLOCK_BYTES:
-                    yield finished()
-                    block, ids, found, numbers, size = block + 1, [], [], _Numbers(), 0
-        if ids:
-            yield finished()
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoding(ranks.value).encode_ordinary
-        known: dict[str, list[int]] = {}
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
-            sizes, data = [], []
-            for packed in batch.column(2).to_pylist():
-                words = json.loads(_expand(packed))
+            lengths, tokens = [], []
+            for packed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                words = expand_words(*packed)
                 for word in words:
                     if word not in known:
-                        known[word] = to_ids(word)
+                        known[word] = to_ids(word.decode())
                 ids = [known[word] for word in words]
-                sizes.append(_squeeze_numbers(np.array([len(i) for i in ids])))
-                data.append(_squeeze_numbers(np.array([x for i in ids for x in i], np.int64)))
+                lengths.append(squeeze_numbers(np.array([len(i) for i in ids])))
+                tokens.append(squeeze_numbers(np.array([x for i in ids for x in i], np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.binary()), pa.array(data, pa.binary())],
-                names=["block", "bucket", "sizes", "data"])
-
-    def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket").to_pydict()
-        sizes = np.concatenate([np.empty(0, np.int64), *map(_expand_numbers, answers["sizes"])]).astype(np.int64)
-        tokens = np.concatenate([np.empty(0, "<u4"), *map(_expand_numbers, answers["data"])]).astype("<u4")
-        starts = np.cumsum(sizes) - sizes
+                [batch.column(0), batch.column(1), pa.array(lengths, pa.binary()), pa.array(tokens, pa.binary())],
+                names=["block", "bucket", "lengths", "tokens"])
+
+    def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+        lengths = answers_in_place(answers, "lengths").astype(np.int64)
+        tokens = answers_in_place(answers, "tokens")
+        starts = np.cumsum(lengths) - lengths
         doc_ids, out = [], []
-        for row in texts.select(["doc_ids", "sizes", "data"]).to_pylist():
-            words, at = _expand_numbers(row["data"]), 0
-            for n in row["sizes"]:
-                own = words[at:at + n]
-                length = sizes[own]
-                before = np.cumsum(length) - length
-                out.append(tokens[np.repeat(starts[own] - before, length) + np.arange(length.sum())].tobytes())
-                at += n
-            doc_ids += row["doc_ids"]
-        return pa.table({"doc_id": pa.array(doc_ids, layout.field("doc_ids").type.value_type),
-                         "ids": pa.array(out, pa.binary())})
-
-    name = id_type.simpleString()
-    blocks = written(texts.mapInArrow(
-        split, f"block long, bucket int, doc_ids array<{name}>, sizes array<int>, data binary"))
-    answers = (blocks.where(F.col("bucket") != _TEXTS).select("block", "bucket", "data").repartition(buckets, "bucket")
-               .mapInArrow(encode_words, "block long, bucket int, sizes binary, data binary"))
-    return (blocks.where(F.col("bucket") == _TEXTS).groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(assemble, f"doc_id {name}, ids binary"))
+        for doc_id, _, words in texts_of(block):
+            length = lengths[words]
+            before = np.cumsum(length) - length
+            doc_ids.append(doc_id)
+            out.append(tokens[np.repeat(starts[words] - before, length) + np.arange(length.sum())].tobytes())
+        return pa.table({"doc_id": pa.array(doc_ids, arrow_type), "ids": pa.array(out, pa.binary())})
+
+    blocks, words = split_texts(texts, pretokens, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    answers = words.mapInArrow(encode_words, "block long, bucket int, lengths binary, tokens binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        assemble, f"doc_id {id_type.simpleString()}, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary_file: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:

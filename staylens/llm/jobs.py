@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import byte_bpe, exact_dedup, neighbours, packing, simhash, toxicity
+from staylens.llm import byte_bpe, exact_dedup, maxent, neighbours, packing, simhash, toxicity
 from staylens.llm import token_counts as counts
 
 TOKEN_LIMIT = 4096
@@ -33,6 +33,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return found.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language-model score of every document; a seventh of them is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    return maxent.score(docs, F.crc32(docs["doc_id"].cast("string")) % 7 == 2)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with an identical text."""
     return exact_dedup.find_copies(_table(spark, data_dir, "documents"))
