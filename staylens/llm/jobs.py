@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import byte_bpe, exact_dedup, maxent, neighbours, packing, simhash, toxicity
+from staylens.llm import byte_bpe, exact_dedup, fuzzy_lines, maxent, neighbours, packing, simhash, toxicity
 from staylens.llm import token_counts as counts
 
 TOKEN_LIMIT = 4096
@@ -64,6 +64,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
                         documents=docs.count())
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every document, with its group of near-equal lines and whether it stays."""
+    return fuzzy_lines.mark_lines(_table(spark, data_dir, "documents"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its group of near-duplicates."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
