@@ -73,8 +73,6 @@ def _parser() -> argparse.ArgumentParser:
                    help="process what has arrived, then stop")
     s.add_argument("--salts", type=int, default=1,
                    help="enrich, enrich-search: join keys per hotel, to split hot hotels")
-    s.add_argument("--collapse-copies", action="store_true",
-                   help="dedupe: drop repeated versions inside each task before the shuffle")
     return p
 
 
@@ -94,8 +92,6 @@ def _start_stream(spark, a):
     }
     if a.name in ("enrich", "enrich-search"):
         common["salts"] = a.salts
-    if a.name == "dedupe":
-        common["collapse_copies"] = a.collapse_copies
     if a.name in with_weather:
         if not a.weather:
             raise SystemExit(f"{a.name} needs --weather")

@@ -27,4 +27,4 @@ def normalize_place(names: pd.Series) -> pd.Series:
 def country_code(country: Column | str) -> Column:
     """Two-letter country code, trimmed and upper-cased."""
     c = F.col(country) if isinstance(country, str) else country
-    return F.upper(F.trim(c))
+    return F.upper(F.regexp_replace(c, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))

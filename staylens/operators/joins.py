@@ -2,7 +2,7 @@
 
 The weather and hotel tables are fixed in size for a data set, but that size
 still grows with the number of hotels, so they are broadcast only after a
-bounded count proves them small. Beyond the bound the join shuffles, and the
+count proves them small. Beyond the bound the join shuffles, and the
 hottest hotels are split off: their few dimension rows are broadcast, or, if
 even those are too many, the hot keys are salted across many tasks.
 """
@@ -25,11 +25,8 @@ DEFAULT_SALTS = 64
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Whether a static relation has at most ``max_rows`` rows.
-
-    The count stops early: it never reads more than ``max_rows + 1`` rows.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether a static relation has at most ``max_rows`` rows; each task counts its own."""
+    return df.count() <= max_rows
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
@@ -69,6 +66,8 @@ def join_dimension(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     small_b, fits = checked_broadcast(small, max_broadcast_rows)
     if fits:
         return big.join(small_b, key, how)
+    if big.isStreaming:  # its keys can't be counted beforehand
+        return salted_join(big, small, key, how, salts)
     keys = hot_keys(big, key, hot_share)
     if not keys:
         return big.join(small, key, how)
@@ -90,12 +89,12 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                 salts: int = DEFAULT_SALTS) -> DataFrame:
     """Spread each key of ``big`` over ``salts`` tasks.
 
-    Every row of ``big`` draws a salt; every row of ``small`` is copied once
+    Every row of ``big`` takes a salt from a hash of its values; every row of ``small`` is copied once
     per salt, so each pair still meets exactly once. Only for inner, left,
     semi and anti joins, where each row of ``big`` is judged on its own.
     """
-    # A seeded draw: a retried task draws the same salts for the same rows.
-    salted_big = big.withColumn("_salt", F.floor(F.rand(seed=29) * salts).cast("int"))
+    # A retried task gives the same salts, in whatever order it sees its rows.
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)).cast("int"))
     salted_small = small.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

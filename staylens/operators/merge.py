@@ -1,176 +1,66 @@
-"""Merge batches into a current-bookings table kept as Parquet snapshots.
-
-The table folder holds numbered snapshots (``snapshots/v00000001-<tag>``) and
-a commit log (``commits/``). Merging a batch reads the newest committed
-snapshot, keeps per id the row with the latest ``date_time`` among the
-snapshot and the batch, writes the result as a new snapshot, and only then
-writes a one-line commit record naming it and the batches merged so far. A
-job lost mid-write leaves no commit record, so the previous snapshot stays
-current and a restart resumes from it; the half-written folder is never
-reused. Reapplying a batch already recorded is skipped, and since "latest
-wins" is idempotent, even a forced replay changes nothing.
-
-Only the ids a batch names are re-decided; the rest of the stored table is
-filtered by a broadcast of those ids and copied through without a shuffle.
-Writing a new snapshot is what cuts the lineage between batches: each merge
-starts from files, never from the plans of earlier batches.
+"""Tables that keep the latest row of each key, written by appending.
+
+A batch adds its own rows to the table's Parquet folder and never touches what
+is stored; reading picks the latest row of each key. The pick gives the same
+result however often and in whatever order rows arrive, so a batch that is
+written again after a failure, or read again under a new checkpoint, changes
+nothing. ``compact`` writes a copy with one row per key now and then.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from staylens.operators.bookings import latest_versions
-from staylens.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
-
-
-_COMMIT = re.compile(r"/commits/v(\d{8})-[0-9a-f]+/[^/]+$")
+from staylens.schemas import BOOKINGS
 
+COUNT_COLUMNS = "hotel_id long, stay_type string, count long, counted_at timestamp"
 
-def _latest_commit_file(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest commit record, found from file names alone.
 
-    Only the listing is read, never the older records, so finding the
-    current snapshot costs one small file read however long the log is.
-    """
+def _stored(spark: SparkSession, table: str, schema) -> DataFrame:
+    """All rows of the table; none if nothing was written yet."""
     try:
-        paths = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(f"{table}/commits").select("path").collect())
-    except AnalysisException:
-        return None
-    best = None
-    for row in paths:
-        m = _COMMIT.search(row.path)
-        if m and (best is None or int(m.group(1)) > best[0]):
-            best = (int(m.group(1)), row.path)
-    return best[1] if best else None
-
-
-def _commit(spark: SparkSession, table: str, record: dict) -> None:
-    (spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "value string")
-     .coalesce(1).write.mode("errorifexists")
-     .text(f"{table}/commits/v{record['version']:08d}-{uuid.uuid4().hex[:8]}"))
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _latest(spark: SparkSession, table: str) -> dict | None:
-    path = _latest_commit_file(spark, table)
-    if path is None:
-        return None
-    return json.loads(spark.read.text(path).first().value)
+def merge_batch(table: str, batch: DataFrame, columns: list[str] | None = None) -> None:
+    """Add the latest version of each booking in ``batch`` to the table."""
+    latest_versions(batch.select(*(columns or batch.columns))).write.mode("append").parquet(table)
 
 
-def current_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest committed snapshot, or None if the table has none yet."""
-    latest = _latest(spark, table)
-    if latest is None:
-        return None
-    return spark.read.parquet(f"{table}/snapshots/{latest['snapshot']}")
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of every booking merged so far."""
+    return latest_versions(_stored(spark, table, BOOKINGS))
 
 
-def merged_batches(spark: SparkSession, table: str) -> set[str]:
-    """Names of the batches merged into the newest snapshot."""
-    latest = _latest(spark, table)
-    return set(latest["batches"]) if latest else set()
+def compact(spark: SparkSession, table: str, target: str) -> None:
+    """Write the current bookings of ``table`` to the new folder ``target``, one row per id.
 
-
-def _already_merged(latest: dict | None, batch_id: str | None, epoch: int | None) -> bool:
-    if latest is None:
-        return False
-    if epoch is not None:
-        return latest.get("epoch") is not None and epoch <= latest["epoch"]
-    return batch_id in latest["batches"]
+    Later batches go to ``target``; the old folder stays as it is.
+    """
+    current_table(spark, table).write.mode("errorifexists").parquet(target)
 
 
-def publish_snapshot(df: DataFrame, table: str, version: int, batch_id: str | None = None,
-                     epoch: int | None = None) -> bool:
-    """Write ``df`` as snapshot ``version`` of ``table`` unless already committed.
+def merge_stream_batch(table: str, columns: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges each micro-batch into ``table``."""
+    return lambda batch, _: merge_batch(table, batch, columns)
 
-    Returns False when that version was committed before (a replay). A named
-    batch is added to the record's list of batches; a stream's micro-batch is
-    recorded as the last merged ``epoch`` (micro-batches run in order), so the
-    record stays small however long the stream runs.
-    """
-    spark = df.sparkSession
-    latest = _latest(spark, table)
-    if latest is not None and latest["version"] >= version:
-        return False
-    name = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{table}/snapshots/{name}")
-    batches = set(latest["batches"] if latest else [])
-    if batch_id is not None and epoch is None:
-        batches.add(batch_id)
-    last_epoch = epoch if epoch is not None else (latest or {}).get("epoch")
-    _commit(spark, table, {"version": version, "snapshot": name, "batches": sorted(batches),
-                           "epoch": last_epoch})
-    return True
-
-
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str | None,
-                columns: list[str] | None = None, partitions: int | None = None,
-                max_broadcast_ids: int = DEFAULT_BROADCAST_ROWS,
-                epoch: int | None = None) -> bool:
-    """Merge one batch into the table; returns False if it was merged before.
-
-    ``columns`` fixes the table's column order (default: the batch's).
-    ``partitions`` sets how many files the snapshot is written as; rows are
-    hash-partitioned by id, so each id lives in one file.
-    ``max_broadcast_ids`` bounds the batch ids that may be broadcast to
-    filter the stored table (see ``_merge_into``). A stream passes its
-    micro-batch number as ``epoch`` instead of a name.
-    """
-    latest = _latest(spark, table)
-    if _already_merged(latest, batch_id, epoch):
-        return False
-    cols = columns or batch.columns
-    rows = batch.select(*cols)
-    if latest is None:
-        merged = latest_versions(rows)
-    else:
-        current = spark.read.parquet(f"{table}/snapshots/{latest['snapshot']}").select(*cols)
-        merged = _merge_into(current, rows, max_broadcast_ids)
-    if partitions:
-        merged = merged.repartition(partitions, "id")
-    version = latest["version"] + 1 if latest else 1
-    return publish_snapshot(merged, table, version, batch_id, epoch)
-
-
-def _merge_into(current: DataFrame, batch: DataFrame, max_broadcast_ids: int) -> DataFrame:
-    """Latest version per id over the stored table and a batch.
-
-    When the batch's distinct ids are proven few, only they are re-decided:
-    the stored rows of those ids join the batch in the version pick, and the
-    rest of the table passes through a broadcast anti-join, so it is scanned
-    and rewritten but never shuffled. A batch with more ids than that (a
-    backfill) takes the plain path: one version pick over table and batch.
-    """
-    ids = batch.select("id").distinct()
-    ids_b, fits = checked_broadcast(ids, max_broadcast_ids)
-    if not fits:
-        return latest_versions(current.unionByName(batch))
-    untouched = current.join(ids_b, "id", "left_anti")
-    touched = current.join(ids_b, "id", "left_semi")
-    return untouched.unionByName(latest_versions(touched.unionByName(batch)))
 
+def add_counts(table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds changed running counts to ``table``."""
+    return lambda batch, _: batch.withColumn("counted_at", F.current_timestamp()).write.mode("append").parquet(table)
 
-def merge_stream_batch(table: str, columns: list[str] | None = None,
-                       partitions: int | None = None):
-    """A ``foreachBatch`` function merging each micro-batch into ``table``.
 
-    The micro-batch number is recorded with each snapshot, so a micro-batch
-    replayed after a restart is recognized and skipped.
-    """
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        # The micro-batch is read more than once (its ids, then its rows);
-        # keep it rather than re-reading the source files.
-        batch.persist()
-        try:
-            merge_batch(batch.sparkSession, table, batch, None, columns=columns,
-                        partitions=partitions, epoch=epoch_id)
-        finally:
-            batch.unpersist()
-    return merge
+def current_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The running count last written for each hotel and stay class."""
+    newest = Window.partitionBy("hotel_id", "stay_type").orderBy(F.desc("counted_at"), F.desc("count"))
+    return (_stored(spark, table, COUNT_COLUMNS).withColumn("_rank", F.row_number().over(newest))
+            .where("_rank = 1").select("hotel_id", "stay_type", "count"))

@@ -35,7 +35,7 @@ def validate_bookings_job(spark: SparkSession, bookings: DataFrame, output: str)
     """
     validated = split_by_rules(bookings.distinct(), booking_rules())
     write_validated(validated, output)
-    return (spark.read.parquet(output).where(F.col("status") == "quarantine")
+    return (spark.read.schema(validated.schema).parquet(output).where(F.col("status") == "quarantine")
             .select("id", "date_time", "reasons"))
 
 
@@ -78,7 +78,7 @@ def validate_weather_job(spark: SparkSession, weather: DataFrame, output: str) -
     cols = ["hotel_id", "wthr_date", "avg_tmpr_f", "avg_tmpr_c", "lat", "lng"]
     validated = split_by_rules(weather.select(*cols).distinct(), weather_rules())
     write_validated(validated, output)
-    return (spark.read.parquet(output).where(F.col("status") == "quarantine")
+    return (spark.read.schema(validated.schema).parquet(output).where(F.col("status") == "quarantine")
             .select(*cols, "reasons"))
 
 

@@ -41,16 +41,14 @@ def read_weather_feed(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def upsert_current_bookings(spark: SparkSession, table: str,
-                            batches: Iterable[tuple[str, DataFrame]],
-                            partitions: int | None = None) -> DataFrame:
-    """Merge batches, in order, into the current-bookings table at ``table``.
+                            batches: Iterable[DataFrame]) -> DataFrame:
+    """Merge batches of booking rows into the current-bookings table at ``table``.
 
-    Each batch is (batch id, rows). A batch already merged is skipped, and a
-    run stopped part way resumes from the last complete snapshot. Returns the
-    table after the last batch.
+    A run stopped part way can start again with all batches: merging one twice
+    changes nothing. Returns the table after the last batch.
     """
-    for batch_id, rows in batches:
-        merge_batch(spark, table, rows, batch_id, columns=BOOKING_COLUMNS, partitions=partitions)
+    for rows in batches:
+        merge_batch(table, rows, BOOKING_COLUMNS)
     return current_table(spark, table)
 
 

@@ -16,9 +16,9 @@ from staylens.operators.weather import passing_counts_per_hotel
 from staylens.plans.bookings import current_stays
 from staylens.sources import Tables
 
-# HyperLogLog++ relative standard deviation; 1% keeps every estimate well
-# inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# A sketch of 2**14 registers: exact for small hotels, and a standard error of
+# 0.8% for large ones keeps every estimate well inside a 5% bound.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: the rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -34,7 +34,7 @@ def approx_distinct_bookings_per_hotel(spark: SparkSession, data_dir: str) -> Da
     rows = join_dimension(t.bookings(spark).select("id", "hotel_id").where(F.col("hotel_id").isNotNull()),
                           hotels, "hotel_id", how="left_semi")
     return rows.groupBy("hotel_id").agg(
-        F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("est_bookings"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", SKETCH_BITS)).cast("double").alias("est_bookings"))
 
 
 DISTINCT_BOOKINGS_SQL = """

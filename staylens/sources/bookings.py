@@ -31,7 +31,7 @@ def read_booking_years(spark: SparkSession, root: str, years: Iterable[int]) ->
     return df.where(F.col("ci_year").isin(years))
 
 
-_YEAR_DIR = re.compile(r"^(.*)/ci_year=\d+/?$")
+_YEAR_DIR = re.compile(r"^(.*)/ci_year=(\d+)/?$")
 
 
 def read_year_feeds(spark: SparkSession, paths: Sequence[str], base_path: str | None = None,
@@ -67,18 +67,26 @@ def union_feeds(frames: Sequence[DataFrame], by_name: bool = True) -> DataFrame:
     return out.select(*cols, *[c for c in out.columns if c not in cols])
 
 
-def stream_bookings(spark: SparkSession, folder: str, glob: str | None = None,
+def stream_bookings(spark: SparkSession, folder: str | Sequence[str], glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream booking Parquet files as they arrive in ``folder``.
 
     The schema is declared, so the stream neither infers from the first files
     nor fails on an empty folder. ``glob`` restricts which file names count.
+    Several folders make one stream; one named ``ci_year=YYYY`` gives its rows
+    that year. A checkpoint expects the same folders in the same order.
     """
+    if not isinstance(folder, str):
+        return union_feeds([stream_bookings(spark, one, glob, max_files_per_trigger) for one in folder])
     reader = spark.readStream.schema(BOOKINGS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if match := _YEAR_DIR.match(folder):
+        # The year stands in the folder's name only.
+        stored = T.StructType([f for f in BOOKINGS if f.name != "ci_year"])
+        return reader.schema(stored).parquet(folder).withColumn("ci_year", F.lit(int(match.group(2))))
     return reader.parquet(folder)
 
 
@@ -88,4 +96,4 @@ def stream_schema_from_files(spark: SparkSession, folder: str, fmt: str = "parqu
     A batch read infers it once; passing it to ``readStream.schema`` avoids
     turning on stream schema inference for the whole session.
     """
-    return spark.read.format(fmt).load(folder).schema
+    return spark.read.format(fmt).option("inferSchema", "true").load(folder).schema

@@ -34,8 +34,7 @@ def test_any_split_and_order_gives_the_latest_versions(spark, triples, cuts, ord
     for b in order:
         part = [r for r, c in zip(rows, cuts) if c == b]
         if part:
-            merge_batch(spark, table, spark.createDataFrame(part, BOOKINGS), f"batch-{b}",
-                        BOOKING_COLUMNS)
+            merge_batch(table, spark.createDataFrame(part, BOOKINGS), BOOKING_COLUMNS)
     latest = {}
     for r in rows:
         if r[0] not in latest or r[1] > latest[r[0]][1]:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,10 +11,12 @@ from conftest import rows_of
 from pyspark.sql import functions as F
 
 from staylens.operators.enrich import enrich
-from staylens.operators.merge import current_table
+from staylens.operators.joins import join_dimension
+from staylens.operators.merge import current_counts, current_table
 from staylens.plans.bookings import latest_booking_versions
+from staylens.plans.reports import count_stays
 from staylens.schemas import BOOKINGS, ENRICHED, WEATHER_FEED
-from staylens.sources import Tables
+from staylens.sources import Tables, stream_bookings
 from staylens.streaming import jobs
 
 
@@ -209,7 +212,7 @@ def test_processing_time_windows_close_when_later_rows_arrive(spark, sf0001, tmp
         assert got == expected
 
 
-def test_dedupe_collapses_copies_before_the_shuffle(spark, sf0001, tmp_folder):
+def test_dedupe_keeps_one_of_many_copies(spark, sf0001, tmp_folder):
     b = pq.read_table(f"{sf0001}/bookings.parquet")
     landing = f"{tmp_folder}/bookings"
     # Made-up heavy copies: one version repeated many times across two files.
@@ -217,7 +220,7 @@ def test_dedupe_collapses_copies_before_the_shuffle(spark, sf0001, tmp_folder):
     _land(pa.concat_tables([b, hot]), landing, "a.parquet")
     _land(hot, landing, "b.parquet")
     out, ckpt = f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
-    jobs.start_dedupe_bookings(spark, landing, out, ckpt, collapse_copies=True,
+    jobs.start_dedupe_bookings(spark, landing, out, ckpt,
                                available_now=True).awaitTermination()
     expected = Tables(sf0001).bookings(spark).distinct()
     assert rows_of(spark.read.schema(BOOKINGS).parquet(out)) == rows_of(expected)
@@ -255,3 +258,67 @@ def test_stateful_streams_use_disk_backed_state(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def _run(start, *args, **options):
+    start(*args, available_now=True, **options).awaitTermination()
+
+
+def _interrupted(checkpoint: str, target: str) -> str:
+    """A copy of a checkpoint as a stop just before its last commit leaves it."""
+    shutil.copytree(checkpoint, target, ignore=lambda folder, names: (
+        [n for n in names if n != "metadata"] if folder.endswith("/commits") else []))
+    return target
+
+
+def test_upsert_and_running_report_survive_new_and_interrupted_checkpoints(spark, sf0001, tmp_folder):
+    first, second = _split_bookings(sf0001)
+    landing, t = f"{tmp_folder}/bookings", Tables(sf0001)
+    _land(first, landing, "a.parquet")
+    table, report = f"{tmp_folder}/table", f"{tmp_folder}/report"
+    _run(jobs.start_upsert_bookings, spark, landing, table, f"{tmp_folder}/t1")
+    _run(jobs.start_running_stay_report, spark, landing, t.weather_path, report, f"{tmp_folder}/r1")
+    # Work that was written but not yet committed is done again at the next start.
+    _run(jobs.start_running_stay_report, spark, landing, t.weather_path, report,
+         _interrupted(f"{tmp_folder}/r1", f"{tmp_folder}/r2"))
+    _land(second, landing, "b.parquet")
+    _run(jobs.start_running_stay_report, spark, landing, t.weather_path, report, f"{tmp_folder}/r2")
+    assert rows_of(current_counts(spark, report)) == rows_of(count_stays(spark, sf0001))
+    # A second checkpoint on the same table, over the later feed alone.
+    _land(second, f"{tmp_folder}/later", "b.parquet")
+    _run(jobs.start_upsert_bookings, spark, f"{tmp_folder}/later", table, f"{tmp_folder}/t2")
+    assert rows_of(current_table(spark, table)) == rows_of(latest_booking_versions(spark, sf0001))
+
+
+def test_dedupe_keeps_versions_of_a_late_feed_and_large_ids(spark, sf0001, tmp_folder):
+    first, second = _split_bookings(sf0001)
+    # A made-up id that a floating-point number can't hold, beside a null hotel.
+    large = pa.Table.from_pylist([{**second.slice(0, 1).to_pylist()[0], "id": 2**53 + 1, "hotel_id": None}], second.schema)
+    landing, out, ckpt = f"{tmp_folder}/bookings", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    for name, part in (("late", pa.concat_tables([second, large])), ("early", first)):
+        _land(part, landing, f"{name}.parquet")
+        _run(jobs.start_dedupe_bookings, spark, landing, out, ckpt)
+    got = spark.read.schema(BOOKINGS).parquet(out)
+    assert got.where(f"id = {2**53 + 1}").count() == 1
+    assert got.count() == Tables(sf0001).bookings(spark).distinct().count() + 1
+
+
+def test_static_enrichment_of_weather_too_large_to_broadcast(spark, sf0001):
+    t = Tables(sf0001)
+    stream = stream_bookings(spark, sf0001, "bookings.parquet")
+    small = t.weather(spark).select("hotel_id", "wthr_date")
+    joined = join_dimension(stream, small, "hotel_id", max_broadcast_rows=0)
+    query = joined.writeStream.format("memory").queryName("joined").trigger(availableNow=True).start()
+    query.awaitTermination()
+    expected = t.bookings(spark).join(small, "hotel_id").select(*joined.columns)
+    assert rows_of(spark.table("joined")) == rows_of(expected)
+
+
+def test_year_folders_make_one_stream_across_a_restart(spark, sf0001, tmp_folder):
+    bookings = Tables(sf0001).bookings(spark)
+    bookings.write.partitionBy("ci_year").parquet(f"{tmp_folder}/feed")
+    folders = [f"{tmp_folder}/feed/ci_year={year}" for year in (2016, 2017)]
+    out, ckpt = f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    for _ in range(2):
+        _run(jobs.start_dedupe_bookings, spark, folders, out, ckpt)
+    assert rows_of(spark.read.schema(BOOKINGS).parquet(out)) == rows_of(bookings.distinct())
