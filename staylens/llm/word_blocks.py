@@ -26,12 +26,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from staylens.llm.columns import written
 
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 40_000_000
 _TEXTS = -1  # the bucket of the row that holds a block's texts
 
 
 def squeeze(raw: bytes) -> bytes:
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=6).compress(raw, asbytes=True)
 
 
 def expand(packed: bytes) -> bytes:
@@ -68,11 +68,14 @@ def _block_rows(block: int, ids: list, marks: list[bool], texts: list[np.ndarray
     order = np.argsort(bucket, kind="stable")
     place = np.empty(len(words), np.int64)
     place[order] = np.arange(len(words))
-    places = [place[text] for text in texts]
+    flat = np.concatenate(texts)
+    # Texts name words by rank, commonest first, which compresses best.
+    ranked = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
+    rank = np.empty(len(words), np.int64)
+    rank[ranked] = np.arange(len(words))
     yield (block, _TEXTS, ids, marks, squeeze_numbers(np.array([len(t) for t in texts])),
-           squeeze_numbers(np.concatenate(places)), None)
-    marked = np.bincount(np.concatenate([np.empty(0, np.int64), *(p for p, m in zip(places, marks, strict=True) if m)]),
-                         minlength=len(words))
+           squeeze_numbers(rank[flat]), squeeze_numbers(place[ranked]))
+    marked = np.bincount(place[flat[np.repeat(np.array(marks, bool), [len(t) for t in texts])]], minlength=len(words))
     ends = np.cumsum(np.bincount(bucket, minlength=buckets))
     for b in np.flatnonzero(np.diff(ends, prepend=0)):
         start, end = (ends[b - 1] if b else 0), ends[b]
@@ -87,13 +90,14 @@ def split_texts(texts: DataFrame, find_words: Callable[[str], list], buckets: in
     ``texts`` has columns ``doc_id``, ``text`` and ``marked``; ``find_words``
     splits a text into words, all str or all bytes. The first table has a row
     per ``block`` with ``doc_ids``, ``marks`` and the packed numbers of words
-    (``sizes``) and places (``data``). The second has a row per ``block`` and
+    (``sizes``), the words of all texts by rank (``data``) and the place of each
+    rank (``extra``). The second has a row per ``block`` and
     ``bucket`` with the packed words (``sizes``, ``data``) and the number of
     times each occurs in marked texts of the block (``counts``).
     """
     id_type = texts.schema["doc_id"].dataType
     layout = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("doc_ids", pa.list_(to_arrow_type(id_type))),
-                        ("marks", pa.list_(pa.bool_())), *((c, pa.binary()) for c in ("sizes", "data", "counts"))])
+                        ("marks", pa.list_(pa.bool_())), *((c, pa.binary()) for c in ("sizes", "data", "extra"))])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -121,16 +125,16 @@ def split_texts(texts: DataFrame, find_words: Callable[[str], list], buckets: in
 
     blocks = written(texts.select("doc_id", "text", "marked").mapInArrow(
         split, f"block long, bucket int, doc_ids array<{id_type.simpleString()}>, marks array<boolean>, "
-               "sizes binary, data binary, counts binary"))
-    return (blocks.where(F.col("bucket") == _TEXTS).select("block", "doc_ids", "marks", "sizes", "data"),
-            blocks.where(F.col("bucket") != _TEXTS).select("block", "bucket", "sizes", "data", "counts")
+               "sizes binary, data binary, extra binary"))
+    return (blocks.where(F.col("bucket") == _TEXTS).select("block", "doc_ids", "marks", "sizes", "data", "extra"),
+            blocks.where(F.col("bucket") != _TEXTS).select("block", "bucket", "sizes", "data", F.col("extra").alias("counts"))
             .repartition(buckets, "bucket"))
 
 
 def texts_of(block: pa.Table) -> Iterator[tuple[object, bool, np.ndarray]]:
     """The id, mark and word places of each text of a block."""
     for row in block.to_pylist():
-        places, at = expand_numbers(row["data"]), 0
+        places, at = expand_numbers(row["extra"])[expand_numbers(row["data"])], 0
         for doc_id, mark, n in zip(row["doc_ids"], row["marks"], expand_numbers(row["sizes"]).tolist(), strict=True):
             yield doc_id, mark, places[at:at + n]
             at += n
