@@ -65,7 +65,8 @@ def _block_rows(block: int, ids: list, marks: list[bool], texts: list[np.ndarray
     """One row with the texts of a block, and one per bucket with its words."""
     words = [word.encode() if isinstance(word, str) else word for word in numbers]
     bucket = np.array([zlib.crc32(word) % buckets for word in words], np.int64)
-    order = np.argsort(bucket, kind="stable")
+    # Sorted words share their beginnings, which compresses well.
+    order = np.array(sorted(range(len(words)), key=lambda i: (bucket[i], words[i])), np.int64)
     place = np.empty(len(words), np.int64)
     place[order] = np.arange(len(words))
     flat = np.concatenate(texts)
