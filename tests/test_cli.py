@@ -25,7 +25,7 @@ def test_stream_command_with_options(spark, sf0001, tmp_folder):
     from staylens.schemas import BOOKINGS
     out = f"{tmp_folder}/dedupe"
     assert main(["stream", "dedupe", "--bookings", sf0001, "--glob", "bookings.parquet",
-                 "--out", out, "--checkpoint", f"{tmp_folder}/ck", "--collapse-copies",
+                 "--out", out, "--checkpoint", f"{tmp_folder}/ck",
                  "--available-now"]) == 0
     from staylens.sources import Tables
     assert rows_of(spark.read.schema(BOOKINGS).parquet(out)) == rows_of(Tables(sf0001).bookings(spark).distinct())
