@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.session import scratch_root
+from staylens.session import new_work_dir, scratch_root
+
+#: The column by which ``numbered`` tells rows apart.
+ROW = "_row_number"
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -23,3 +26,15 @@ def written(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(scratch_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, in column ``ROW``.
+
+    Ids can be null and rows can repeat, so neither tells rows apart. The rows
+    are written with their numbers, which a second run of the plan could deal
+    out differently.
+    """
+    folder = new_work_dir(docs.sparkSession, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import id_and_text
+from staylens.llm.columns import ROW, id_and_text, numbered
 
 # A stored key takes about 250 bytes of a worker's memory.
 BUCKET_KEYS = 400_000
@@ -83,11 +83,11 @@ class LiveDigests:
 
     def __init__(self, groups: int = 1024):
         self.filter = CuckooFilter(groups)
-        self.stored: dict[bytes, tuple[int, int]] = {}
+        self.stored: dict[bytes, tuple[int | None, int]] = {}
 
-    def insert(self, key: bytes, doc_id: int, copies: int = 1) -> None:
+    def insert(self, key: bytes, doc_id: int | None, copies: int = 1) -> None:
         if key in self.filter and (live := self.stored.get(key)):
-            self.stored[key] = max(live[0], doc_id), live[1] + copies
+            self.stored[key] = max((i for i in (live[0], doc_id) if i is not None), default=None), live[1] + copies
             return
         self.stored[key] = doc_id, copies
         if not self.filter.add(key):
@@ -136,8 +136,9 @@ def update_index(index: DataFrame | None, new: DataFrame, deleted: DataFrame | N
 
     ``new`` and ``deleted`` are results of ``digests``; ``index`` is an earlier
     result of this function, or None. One row per live key: ``key``,
-    ``keep_id`` (the largest ``doc_id``) and ``copies``. A deleted key that no
-    text has is passed over; one that returns starts anew.
+    ``keep_id`` (the largest ``doc_id``, null if no copy has one) and
+    ``copies``. A deleted key that no text has is passed over; one that returns
+    starts anew.
     """
     came = new.select("key", F.col("doc_id").cast("long").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
     came = came.mapInArrow(_merge, _INDEX)
@@ -164,17 +165,28 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Columns ``doc_id``, ``keep_id`` (the largest ``doc_id`` with that text),
     ``group_size``, ``kept`` and ``text_sha256``. A null text equals an empty
-    one. Rows that repeat a ``doc_id`` and its text count as copies and share
-    one verdict. An empty table gives an empty result.
+    one. A row without ``doc_id`` stays only if no copy has one. Rows that
+    repeat a ``doc_id`` and its text count as copies and share one verdict. An
+    empty table gives an empty result.
     """
     rows = digests(docs, id_col, text_col)
     index = update_index(None, rows)
     return rows.join(index, "key").select(
-        "doc_id", "keep_id", F.col("copies").alias("group_size"), (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", F.col("copies").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.substring(F.hex("key"), 1, 64)).alias("text_sha256"))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    stay = update_index(None, digests(docs, id_col, text_col)).select(F.col("keep_id").alias("_keep_id"))
-    return docs.join(stay, docs[id_col] == stay["_keep_id"], "left_semi")
+    """One row of ``docs`` for each text, with all its columns.
+
+    It is a row with the largest ``doc_id``; one without ``doc_id`` stays only
+    if no copy has one.
+    """
+    rows = numbered(docs)
+    named = rows.select(F.struct(F.col(id_col).alias("id"), ROW).alias("doc_id"), F.col(text_col).alias("text"))
+    keys = digests(named).select("key", F.col("doc_id.id").alias("doc_id"), F.col(f"doc_id.{ROW}").alias(ROW))
+    index = update_index(None, keys).select(F.col("key").alias("_key"), "keep_id")
+    # By key and doc_id, so that the copies of a common text spread over the tasks.
+    stay = keys.groupBy("key", "doc_id").agg(F.min(ROW).alias(ROW)).join(
+        index, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi")
+    return rows.join(stay.select(ROW), ROW, "left_semi").drop(ROW)

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import id_and_text, written
+from staylens.llm.columns import ROW, id_and_text, numbered, written
 from staylens.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -150,7 +150,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the least ``doc_id`` of their group, with all their columns."""
-    stay = near_duplicates(docs, words, max_bits, id_col, text_col).where("doc_id = component_id").select(
-        F.col("doc_id").alias("_keep_id"))
-    return docs.join(stay, docs[id_col] == stay["_keep_id"], "left_semi")
+    """One row of ``docs`` for each group of near-duplicates, with all its columns.
+
+    It is a row with the least ``doc_id``; one without ``doc_id`` stays only if
+    no other of the group has one.
+    """
+    rows = numbered(docs)
+    ranked = rows.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), ROW).alias("doc_id"),
+                         F.col(text_col).alias("text"))
+    stay = near_duplicates(ranked, words, max_bits).where("doc_id = component_id").select(F.col(f"doc_id.{ROW}").alias(ROW))
+    return rows.join(stay, ROW, "left_semi").drop(ROW)

@@ -114,6 +114,19 @@ def test_exact_copies_equal_a_plain_grouping(docs, no_docs, texts):
     assert exact_dedup.find_copies(no_docs).count() == 0
 
 
+def test_rows_without_id_and_repeated_rows_leave_one_per_text(spark):
+    # Made-up rows: "a b c d" has ids and lacks them, "e f g h" has none, "i j k l" was loaded twice.
+    rows = [(None, "a b c d"), (4, "a b c d"), (7, "a b c d"), (None, "e f g h"), (None, "e f g h"), (9, "i j k l"), (9, "i j k l"),
+            (None, "m n o p")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    rest = {(None, "e f g h"), (9, "i j k l"), (None, "m n o p")}
+    for drop, first in ((exact_dedup.drop_copies, 7), (simhash.drop_near_duplicates, 4)):
+        stay = drop(docs).collect()
+        assert len(stay) == 4 and {tuple(r) for r in stay} == {(first, "a b c d"), *rest}
+    found = exact_dedup.find_copies(docs).collect()
+    assert sorted((r.group_size, r.kept) for r in found) == [(1, True), *[(2, True)] * 4, (3, False), (3, False), (3, True)]
+
+
 def test_live_digests_resize_and_forget():
     live = exact_dedup.LiveDigests(groups=2)
     keys = [hashlib.sha256(str(i).encode()).digest() for i in range(3000)]
