@@ -81,8 +81,8 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     rows = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"), "calls", "call_id").distinct()
     calls = rows.select("conv_id", "turn", F.explode("calls").alias("call")).select(
         "conv_id", "turn", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"),
-        F.col("call.arguments").alias("raw")).withColumn("arguments", F.try_parse_json("raw"))
-    results = rows.where("role = 'tool'").select("conv_id", "call_id", F.col("turn").alias("result_turn"), "text")
+        F.col("call.arguments").alias("raw"), F.lit(True).alias("asked")).withColumn("arguments", F.try_parse_json("raw"))
+    results = rows.where("role = 'tool'").select("conv_id", "call_id", F.col("turn").alias("result_turn"), "text", F.lit(True).alias("answered"))
     levels = call_levels(calls.select("conv_id", "call_id", "raw"))
     linked = (calls.join(levels, ["conv_id", "call_id"], "left")
               .join(results.hint("shuffle_hash"), ["conv_id", "call_id"], "full"))
@@ -94,14 +94,14 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     said = rows.where("role is null or role != 'tool'").select(
         "conv_id", "turn", F.lit(0).alias("level"), F.lit(0).alias("step"), F.lit(None).cast("string").alias("call_id"),
         none.alias("errors"), F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("json"))
-    asked = linked.where("turn is not null").select(
+    asked = linked.where("asked").select(
         "conv_id", "turn", "level", F.lit(1).alias("step"), "call_id",
-        F.concat(argument_errors(tools), problems((F.col("result_turn").isNull(), "no result"),
+        F.concat(argument_errors(tools), problems((F.col("answered").isNull(), "no result"),
                                                   (F.col("level").isNull(), "circular use"))).alias("errors"),
         F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name")).alias("json")).dropDuplicates(
         ["conv_id", "turn", "call_id", "json"])
-    answered = linked.where("result_turn is not null").select(
-        "conv_id", F.coalesce("turn", "result_turn").alias("turn"), "level", F.lit(2).alias("step"), "call_id",
-        problems((F.col("turn").isNull(), "no call")).alias("errors"),
+    answered = linked.where("answered").select(
+        "conv_id", F.when(F.col("asked"), F.col("turn")).otherwise(F.col("result_turn")).alias("turn"), "level", F.lit(2).alias("step"), "call_id",
+        problems((F.col("asked").isNull(), "no call")).alias("errors"),
         F.to_json(F.struct("call_id", F.col("text").alias("content"), F.lit("tool").alias("role"))).alias("json"))
     return said.unionByName(asked).unionByName(answered)

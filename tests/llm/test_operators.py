@@ -3,6 +3,7 @@ or held-out accuracy, on small made-up rows with nulls, empty texts, repeats and
 columns whose names clash with the operators' own."""
 
 import hashlib
+import json
 import math
 import os
 import random
@@ -311,6 +312,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert answered["z"].errors == ["no call"] and answered["b"].turn == 1 and len(got) == 2 + 7 + 7
 
 
+def test_tool_calls_without_turn(spark):
+    call = "struct<id:string,name:string,arguments:string>"
+    # Made-up chats: 1 has no turns, 2 lacks that of the result.
+    a = ("a", "find", '{"what":"x"}')
+    rows = [(1, None, "assistant", "", [a], None), (1, None, "tool", "r", None, "a"),
+            (2, 5, "assistant", "", [a], None), (2, None, "tool", "r", None, "a")]
+    events = tool_calls.link_tool_calls(spark.createDataFrame(
+        rows, f"conv_id long, turn int, role string, text string, calls array<{call}>, call_id string"),
+        {"find": {"what": ("string", True)}}).where("step > 0").collect()
+    asked = Counter((r.conv_id, r.turn, r.call_id, r.level, *r.errors) for r in events if r.step == 1)
+    assert asked == Counter([(1, None, "a", 0), (2, 5, "a", 0)])
+    answered = Counter((r.conv_id, r.turn, json.loads(r.json)["content"], *r.errors) for r in events if r.step == 2)
+    assert answered == Counter([(1, None, "r"), (2, 5, "r")])
+
+
 def test_crc_of_pieces_matches_zlib(docs):
     pieces = packing.token_pieces(docs, tokenizer("byte_bpe_50k.json"), 0).withColumn("crc", F.crc32("ids"))
     assert all(zlib.crc32(r.ids) == r.crc for r in pieces.limit(20).collect())
