@@ -1,8 +1,10 @@
 """Chats with tool calls as training lines: calls linked to results, ordered and checked.
 
-Calls and results of a conversation meet in a hash join on the call's id. A call
-may use the result of another, by the string ``$result:ID`` in its arguments;
-levels put every call behind those it uses. Arguments are checked against the
+Calls and results of a conversation meet in a hash join on the call's id. A chat
+may use an id again: a result then belongs to the last call of that id up to its
+own turn, and results of one turn are dealt to the calls of one turn in order. A
+call may use the result of another, by the string ``$result:ID`` in its
+arguments; levels put every call behind those it uses. Arguments are checked against the
 tools' declared parameters. Every event becomes one line of canonical JSON: keys
 in alphabetical order, no spaces. A conversation stays a set of rows, so its
 length has no limit.
@@ -10,7 +12,7 @@ length has no limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.columns import written
@@ -39,23 +41,45 @@ def argument_errors(tools: Tools) -> Column:
     return F.when(is_object, errors).otherwise(F.array(F.lit("arguments: not a JSON object")))
 
 
+def _place(turn: str, is_call: Column) -> Column:
+    """Where an event stands in its conversation; never null. Without turn, calls come first and others last."""
+    return F.struct(F.when(F.col(turn).isNotNull(), 1).when(is_call, 0).otherwise(2).alias("part"), F.col(turn).alias("turn"))
+
+
+def with_use(events: DataFrame) -> DataFrame:
+    """Adds ``use``, the place in time of the call that each event belongs to.
+
+    ``events`` has ``conv_id``, ``call_id``, ``turn`` and ``is_call``. A call
+    belongs to its own turn, another event to the last call of its id up to its
+    turn, or the first if there is none before it. ``use`` is null if the
+    conversation has no call of that id.
+    """
+    own = Window.partitionBy("conv_id", "call_id")
+    called = F.when(F.col("is_call"), F.col("at"))
+    return events.withColumn("at", _place("turn", F.col("is_call"))).withColumn("use", F.coalesce(
+        F.max(called).over(own.orderBy("at")), F.min(called).over(own))).drop("at")
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``level`` of every call that can be placed.
+    """``conv_id``, ``call_id``, ``use`` and ``level`` of every call that can be placed.
 
     Level 0 uses no other call of its conversation, and each further one only
     calls of lower levels. Calls that use each other in a circle get no row.
     """
-    keys = ["conv_id", "call_id"]
-    nodes = calls.select(keys).distinct()
-    needs = calls.select(*keys, F.explode(F.regexp_extract_all("raw", F.lit(r"\$result:([^\"\s]+)"), 1)).alias("needed"))
-    known = nodes.select("conv_id", F.col("call_id").alias("needed"))
-    waiting = written(needs.join(known, ["conv_id", "needed"]).distinct())
+    keys = ["conv_id", "call_id", "use"]
+    own = calls.select("conv_id", "call_id", "turn", F.lit(True).alias("is_call"), F.lit(None).cast("string").alias("user"))
+    needs = calls.select("conv_id", F.explode(F.regexp_extract_all("raw", F.lit(r"\$result:([^\"\s]+)"), 1)).alias("needed"),
+                         "turn", F.lit(False), "call_id").toDF(*own.columns)
+    nodes = calls.select("conv_id", "call_id", _place("turn", F.lit(True)).alias("use")).distinct()
+    waiting = written(with_use(own.union(needs)).where("not is_call and use is not null").select(
+        "conv_id", F.col("user").alias("call_id"), _place("turn", F.lit(True)).alias("use"),
+        F.col("call_id").alias("needed"), F.col("use").alias("needed_use")).distinct())
     placed = nodes.join(waiting, keys, "left_anti").withColumn("level", F.lit(0))
     done, level = placed, 0
     while not waiting.isEmpty():
         level += 1
-        left = written(waiting.join(placed.select("conv_id", F.col("call_id").alias("needed")),
-                                    ["conv_id", "needed"], "left_anti"))
+        left = written(waiting.join(placed.select("conv_id", F.col("call_id").alias("needed"), F.col("use").alias("needed_use")),
+                                    ["conv_id", "needed", "needed_use"], "left_anti"))
         placed = written(waiting.select(keys).distinct().join(left, keys, "left_anti").withColumn("level", F.lit(level)))
         if placed.isEmpty():
             break
@@ -81,11 +105,20 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     rows = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"), "calls", "call_id").distinct()
     calls = rows.select("conv_id", "turn", F.explode("calls").alias("call")).select(
         "conv_id", "turn", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"),
-        F.col("call.arguments").alias("raw"), F.lit(True).alias("asked")).withColumn("arguments", F.try_parse_json("raw"))
-    results = rows.where("role = 'tool'").select("conv_id", "call_id", F.col("turn").alias("result_turn"), "text", F.lit(True).alias("answered"))
-    levels = call_levels(calls.select("conv_id", "call_id", "raw"))
-    linked = (calls.join(levels, ["conv_id", "call_id"], "left")
-              .join(results.hint("shuffle_hash"), ["conv_id", "call_id"], "full"))
+        F.col("call.arguments").alias("raw")).distinct()
+    levels = call_levels(calls)
+    # Calls of one id and turn are numbered, and results dealt to them in order; the last call takes what is left.
+    same = Window.partitionBy("conv_id", "call_id", "use")
+    asking = (calls.withColumn("use", _place("turn", F.lit(True))).withColumn("nth", F.row_number().over(same.orderBy("name", "raw")))
+              .withColumn("arguments", F.try_parse_json("raw")).withColumn("asked", F.lit(True)))
+    results = rows.where("role = 'tool'").select("conv_id", "call_id", "turn", F.lit(False).alias("is_call"), "text")
+    events = with_use(results.union(calls.select("conv_id", "call_id", "turn", F.lit(True), F.lit(None).cast("string"))))
+    answering = (events.withColumn("n", F.count_if("is_call").over(same))
+                 .withColumn("nth", F.row_number().over(same.orderBy("is_call", _place("turn", F.lit(False)), "text"))).where("not is_call")
+                 .select("conv_id", "call_id", "use", F.least("nth", F.col("n").cast("int")).alias("nth"),
+                         F.col("turn").alias("result_turn"), "text", F.lit(True).alias("answered")))
+    linked = (asking.join(levels, ["conv_id", "call_id", "use"], "left")
+              .join(answering.hint("shuffle_hash"), ["conv_id", "call_id", "use", "nth"], "full"))
 
     def problems(*checks: tuple[Column, str]) -> Column:
         return F.array_compact(F.array(*(F.when(check, F.lit(text)) for check, text in checks)))
@@ -94,12 +127,11 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     said = rows.where("role is null or role != 'tool'").select(
         "conv_id", "turn", F.lit(0).alias("level"), F.lit(0).alias("step"), F.lit(None).cast("string").alias("call_id"),
         none.alias("errors"), F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("json"))
-    asked = linked.where("asked").select(
+    asked = linked.where("asked").dropDuplicates(["conv_id", "turn", "call_id", "nth"]).select(
         "conv_id", "turn", "level", F.lit(1).alias("step"), "call_id",
         F.concat(argument_errors(tools), problems((F.col("answered").isNull(), "no result"),
                                                   (F.col("level").isNull(), "circular use"))).alias("errors"),
-        F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name")).alias("json")).dropDuplicates(
-        ["conv_id", "turn", "call_id", "json"])
+        F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name")).alias("json"))
     answered = linked.where("answered").select(
         "conv_id", F.when(F.col("asked"), F.col("turn")).otherwise(F.col("result_turn")).alias("turn"), "level", F.lit(2).alias("step"), "call_id",
         problems((F.col("asked").isNull(), "no call")).alias("errors"),

@@ -312,19 +312,25 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert answered["z"].errors == ["no call"] and answered["b"].turn == 1 and len(got) == 2 + 7 + 7
 
 
-def test_tool_calls_without_turn(spark):
+def test_tool_calls_without_turn_and_with_ids_used_again(spark):
     call = "struct<id:string,name:string,arguments:string>"
-    # Made-up chats: 1 has no turns, 2 lacks that of the result.
-    a = ("a", "find", '{"what":"x"}')
+    # Made-up chats: 1 and 2 lack turns; 3 numbers its calls anew in each turn, and turn 3 gets no result; 4 has two calls in one turn.
+    a, b = ("a", "find", '{"what":"x"}'), ("b", "find", '{"what":"$result:a"}')
+    back = ("a", "find", '{"what":"$result:b"}')
     rows = [(1, None, "assistant", "", [a], None), (1, None, "tool", "r", None, "a"),
-            (2, 5, "assistant", "", [a], None), (2, None, "tool", "r", None, "a")]
+            (2, 5, "assistant", "", [a], None), (2, None, "tool", "r", None, "a"),
+            *((3, t, "assistant", "", [a, b] if t == 1 else [back], None) for t in (1, 3, 5)),
+            (3, 2, "tool", "r1", None, "a"), (3, 2, "tool", "rb", None, "b"), (3, 6, "tool", "r5", None, "a"),
+            *((4, 1, "assistant", x, [("a", "find", f'{{"what":"{x}"}}')], None) for x in "xy"),
+            (4, 1, "tool", "rx", None, "a"), (4, 2, "tool", "ry", None, "a")]
     events = tool_calls.link_tool_calls(spark.createDataFrame(
         rows, f"conv_id long, turn int, role string, text string, calls array<{call}>, call_id string"),
         {"find": {"what": ("string", True)}}).where("step > 0").collect()
     asked = Counter((r.conv_id, r.turn, r.call_id, r.level, *r.errors) for r in events if r.step == 1)
-    assert asked == Counter([(1, None, "a", 0), (2, 5, "a", 0)])
+    assert asked == Counter([(1, None, "a", 0), (2, 5, "a", 0), (3, 1, "a", 0), (3, 1, "b", 1), (3, 3, "a", 2, "no result"),
+                             (3, 5, "a", 2), (4, 1, "a", 0), (4, 1, "a", 0)])
     answered = Counter((r.conv_id, r.turn, json.loads(r.json)["content"], *r.errors) for r in events if r.step == 2)
-    assert answered == Counter([(1, None, "r"), (2, 5, "r")])
+    assert answered == Counter([(1, None, "r"), (2, 5, "r"), (3, 1, "r1"), (3, 1, "rb"), (3, 5, "r5"), (4, 1, "rx"), (4, 1, "ry")])
 
 
 def test_crc_of_pieces_matches_zlib(docs):
