@@ -65,10 +65,11 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
     Level 0 uses no other call of its conversation, and each further one only
     calls of lower levels. Calls that use each other in a circle get no row.
+    Column ``needs`` of ``calls`` lists the ids of the calls that each uses.
     """
     keys = ["conv_id", "call_id", "use"]
     own = calls.select("conv_id", "call_id", "turn", F.lit(True).alias("is_call"), F.lit(None).cast("string").alias("user"))
-    needs = calls.select("conv_id", F.explode(F.regexp_extract_all("raw", F.lit(r"\$result:([^\"\s]+)"), 1)).alias("needed"),
+    needs = calls.select("conv_id", F.explode("needs").alias("needed"),
                          "turn", F.lit(False), "call_id").toDF(*own.columns)
     nodes = calls.select("conv_id", "call_id", _place("turn", F.lit(True)).alias("use")).distinct()
     waiting = written(with_use(own.union(needs)).where("not is_call and use is not null").select(
@@ -100,19 +101,23 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     ``json``. Sorted by ``turn``, ``level``, ``step`` and ``call_id`` the
     events of a turn stand in an order in which each follows what it needs.
     Errors name wrong arguments, a call without result, a result without call
-    and calls in a circle. Null texts are empty; repeated messages are read once.
+    and calls in a circle. Arguments that are not JSON are written as a string.
+    Null texts are empty; repeated messages are read once.
     """
     rows = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"), "calls", "call_id").distinct()
     calls = rows.select("conv_id", "turn", F.explode("calls").alias("call")).select(
         "conv_id", "turn", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"),
         F.col("call.arguments").alias("raw")).distinct()
-    levels = call_levels(calls)
+    # Calls without their arguments are small; kept, they save reading the texts anew for each use.
+    brief = written(calls.select("conv_id", "turn", "call_id", F.regexp_extract_all(
+        "raw", F.lit(r"\$result:([^\"\s]+)"), 1).alias("needs")))
+    levels = call_levels(brief)
     # Calls of one id and turn are numbered, and results dealt to them in order; the last call takes what is left.
     same = Window.partitionBy("conv_id", "call_id", "use")
     asking = (calls.withColumn("use", _place("turn", F.lit(True))).withColumn("nth", F.row_number().over(same.orderBy("name", "raw")))
               .withColumn("arguments", F.try_parse_json("raw")).withColumn("asked", F.lit(True)))
     results = rows.where("role = 'tool'").select("conv_id", "call_id", "turn", F.lit(False).alias("is_call"), "text")
-    events = with_use(results.union(calls.select("conv_id", "call_id", "turn", F.lit(True), F.lit(None).cast("string"))))
+    events = with_use(results.union(brief.select("conv_id", "call_id", "turn", F.lit(True), F.lit(None).cast("string"))))
     answering = (events.withColumn("n", F.count_if("is_call").over(same))
                  .withColumn("nth", F.row_number().over(same.orderBy("is_call", _place("turn", F.lit(False)), "text"))).where("not is_call")
                  .select("conv_id", "call_id", "use", F.least("nth", F.col("n").cast("int")).alias("nth"),
@@ -127,11 +132,12 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     said = rows.where("role is null or role != 'tool'").select(
         "conv_id", "turn", F.lit(0).alias("level"), F.lit(0).alias("step"), F.lit(None).cast("string").alias("call_id"),
         none.alias("errors"), F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("json"))
+    written_arguments = F.coalesce("arguments", F.col("raw").cast("variant"))
     asked = linked.where("asked").dropDuplicates(["conv_id", "turn", "call_id", "nth"]).select(
         "conv_id", "turn", "level", F.lit(1).alias("step"), "call_id",
         F.concat(argument_errors(tools), problems((F.col("answered").isNull(), "no result"),
                                                   (F.col("level").isNull(), "circular use"))).alias("errors"),
-        F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name")).alias("json"))
+        F.to_json(F.struct(written_arguments.alias("arguments"), F.col("call_id").alias("id"), "name")).alias("json"))
     answered = linked.where("answered").select(
         "conv_id", F.when(F.col("asked"), F.col("turn")).otherwise(F.col("result_turn")).alias("turn"), "level", F.lit(2).alias("step"), "call_id",
         problems((F.col("asked").isNull(), "no call")).alias("errors"),

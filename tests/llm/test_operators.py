@@ -308,6 +308,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         "d": (None, ["circular use"]), "e": (None, ["circular use"]), "f": (0, ["arguments: not a JSON object"]),
         "g": (0, ["unknown tool"])}
     assert asked["b"].json == '{"arguments":{"x":"$result:a","y":2},"id":"b","name":"add"}'
+    assert asked["f"].json == '{"arguments":"{","id":"f","name":"nope"}'
     answered = {r.call_id: r for r in got if r.step == 2}
     assert answered["z"].errors == ["no call"] and answered["b"].turn == 1 and len(got) == 2 + 7 + 7
 
