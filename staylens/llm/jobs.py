@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import byte_bpe, exact_dedup, fuzzy_lines, maxent, neighbours, packing, simhash, toxicity
+from staylens.llm import (
+    byte_bpe, divergence, exact_dedup, fuzzy_lines, maxent, neighbours, packing, repeated_passages, simhash, toxicity,
+    whitening)
 from staylens.llm import token_counts as counts
 
 TOKEN_LIMIT = 4096
@@ -79,6 +81,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its four leading whitened components."""
+    found = whitening.whiten_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many lie in repeated passages of 20, and a digest of the rest."""
+    kept = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned without the fifth of them that is held out."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
