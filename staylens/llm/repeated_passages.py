@@ -7,8 +7,9 @@
 2. The rest is shuffled by hash into buckets, whose number grows with the texts.
    Each bucket finds the first place of every hash; the others repeat too. A very
    common passage costs a bucket one entry per block, not one per document.
-3. The places that repeat are brought back to their texts, where overlapping
-   windows merge into the longest spans to remove.
+3. The places that repeat go back to their block, which lists them by document,
+   and from there to the texts, where overlapping windows merge into the longest
+   spans to remove.
 
 Hashes have 64 bits: among a billion different windows, two are equal with a
 chance of about 3 %, and would cost one window's words.
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -28,8 +30,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from staylens.llm.columns import id_and_text
 from staylens.llm.word_blocks import expand_numbers, squeeze_numbers
 
-BLOCK_BYTES = 12_000_000
-BUCKET_BYTES = 24_000_000
+BLOCK_BYTES = 6_000_000
+BUCKET_BYTES = 12_000_000
 PART_BYTES = 1_000_000  # words are hashed in parts of so many bytes
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -90,10 +92,10 @@ def _order(ids: pa.Array | pa.ChunkedArray, keys: np.ndarray) -> np.ndarray:
 
 def _windows(id_type: pa.DataType, window: int, buckets: int):
     """Each block's windows by bucket; those that repeat within it have no hashes."""
-    layout = pa.schema([("bucket", pa.int32()), ("ids", pa.list_(id_type)), ("keys", pa.list_(pa.int64())),
+    layout = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("ids", pa.list_(id_type)), ("keys", pa.list_(pa.int64())),
                         ("sizes", pa.binary()), ("starts", pa.binary()), ("hashes", pa.binary())])
 
-    def rows(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    def rows(number: int, block: pa.Table) -> Iterator[pa.RecordBatch]:
         # Rows that repeat whole get the same answer, so one of them asks.
         place = _order(block.column(0), block.column(1).to_numpy())
         block = block.take(np.unique(place, return_index=True)[1]).combine_chunks()
@@ -112,13 +114,13 @@ def _windows(id_type: pa.DataType, window: int, buckets: int):
             own = order[cuts[b]:cuts[b + 1]]
             docs, counts = np.unique(doc[own], return_counts=True)
             # Repeats found here need no bucket; they are passed on by any.
-            values = [b if b < buckets else int(hashes[own[0]] % np.uint64(buckets)),
+            values = [number, b if b < buckets else int(hashes[own[0]] % np.uint64(buckets)),
                       block.column(0).take(docs).to_pylist(), block.column(1).take(docs).to_pylist(),
                       squeeze_numbers(counts), squeeze_numbers(start[own]), hashes[own].tobytes() if b < buckets else None]
             yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, layout, strict=True)], schema=layout)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, number = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             ends = np.cumsum(pc.binary_length(batch.column(2)).to_numpy().astype(np.int64))
             turns = [0, *(np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1).tolist(), len(batch)]
@@ -126,16 +128,16 @@ def _windows(id_type: pa.DataType, window: int, buckets: int):
                 held.append(batch.slice(a, b - a))
                 size += int(ends[b - 1]) - (int(ends[a - 1]) if a else 0) if a < b else 0
                 if size >= BLOCK_BYTES:
-                    yield from rows(pa.Table.from_batches(held))
-                    held, size = [], 0
+                    yield from rows(number, pa.Table.from_batches(held))
+                    held, size, number = [], 0, number + 1
         if held:
-            yield from rows(pa.Table.from_batches(held))
+            yield from rows(number, pa.Table.from_batches(held))
 
     return split
 
 
 def _find_repeats(found: pa.Table) -> pa.Table:
-    """The windows of a bucket whose words also start at an earlier place, by document."""
+    """The windows of a bucket whose words also start at an earlier place, by block."""
     ids = found.column("ids").combine_chunks().flatten()
     keys = found.column("keys").combine_chunks().flatten().to_numpy()
     sizes = [expand_numbers(s) for s in found.column("sizes").to_pylist()]
@@ -154,9 +156,29 @@ def _find_repeats(found: pa.Table) -> pa.Table:
         later[order] = place[order] > np.repeat(first, np.diff(begins, append=len(hashes)))
         repeats[open_] = later
     docs, counts = np.unique(doc[repeats], return_counts=True)
-    lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32),
-                                     starts[repeats].astype(np.int32))
-    return pa.table({"doc_id": ids.take(docs), "key": keys[docs], "starts": lists})
+    # Documents stand in the order of the rows they came in; each row answers its block.
+    row = np.repeat(np.arange(len(found)), [len(s) for s in sizes])[docs]
+    answered, ends = np.unique(row, return_index=True)
+    bounds = np.append(ends, len(docs)).astype(np.int32)
+    packed, gone = np.append(0, np.cumsum(counts))[bounds], starts[repeats]
+    return pa.table({
+        "block": found.column("block").take(answered),
+        "ids": pa.ListArray.from_arrays(bounds, ids.take(docs)), "keys": pa.ListArray.from_arrays(bounds, keys[docs]),
+        "sizes": pa.array([squeeze_numbers(counts[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary()),
+        "starts": pa.array([squeeze_numbers(gone[a:b]) for a, b in zip(packed, packed[1:], strict=False)], pa.binary())})
+
+
+def _by_document(found: pa.Table) -> pa.Table:
+    """The repeated windows of a block's documents, a row for each document."""
+    ids = found.column("ids").combine_chunks().flatten()
+    keys = found.column("keys").combine_chunks().flatten().to_numpy()
+    sizes = np.concatenate([expand_numbers(s) for s in found.column("sizes").to_pylist()])
+    starts = np.concatenate([expand_numbers(s) for s in found.column("starts").to_pylist()]).astype(np.int32)
+    docs, first, at = np.unique(_order(ids, keys), return_index=True, return_inverse=True)
+    owner = np.repeat(at, sizes)
+    bounds = np.append(0, np.cumsum(np.bincount(owner, minlength=len(docs)))).astype(np.int32)
+    return pa.table({"doc_id": ids.take(first), "key": keys[first],
+                     "starts": pa.ListArray.from_arrays(bounds, starts[np.argsort(owner, kind="stable")])})
 
 
 def _cut(window: int):
@@ -205,10 +227,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     buckets = size // BUCKET_BYTES + 1
     id_type = rows.schema["doc_id"].dataType
     name = id_type.simpleString()
+    packed = f"ids array<{name}>, keys array<long>, sizes binary, starts binary"
     windows = rows.select("doc_id", "key", F.col("text").cast("binary")).mapInArrow(
-        _windows(to_arrow_type(id_type), window, buckets),
-        f"bucket int, ids array<{name}>, keys array<long>, sizes binary, starts binary, hashes binary")
-    repeats = (windows.groupBy("bucket").applyInArrow(_find_repeats, f"doc_id {name}, key long, starts array<int>")
+        _windows(to_arrow_type(id_type), window, buckets), f"block long, bucket int, {packed}, hashes binary")
+    repeats = (windows.groupBy("bucket").applyInArrow(_find_repeats, f"block long, {packed}")
+               .groupBy("block").applyInArrow(_by_document, f"doc_id {name}, key long, starts array<int>")
+               # A row that repeats in several blocks has an answer from each.
                .groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
                .agg(F.flatten(F.collect_list("starts")).alias("starts")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
