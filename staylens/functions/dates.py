@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = "yyyy-MM-dd"
 _ISO_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -52,7 +52,12 @@ def utc_date(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp, independent of the session time zone."""
     micros = F.unix_micros(_col(ts))
     return F.date_from_unix_date(
-        F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+        F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def day_start(date: Column | str) -> Column:
+    """The first instant of a UTC calendar day, independent of the session time zone."""
+    return F.timestamp_micros(F.unix_date(_col(date)) * F.lit(MICROS_PER_DAY))
 
 
 def month_start(date: Column | str) -> Column:

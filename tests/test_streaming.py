@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from staylens.operators.enrich import enrich
 from staylens.operators.joins import join_dimension
-from staylens.operators.merge import current_counts, current_table
+from staylens.operators.merge import current_table
 from staylens.plans.bookings import latest_booking_versions
 from staylens.plans.reports import count_stays
 from staylens.schemas import BOOKINGS, ENRICHED, WEATHER_FEED
+from staylens.sinks.snapshots import Publisher
 from staylens.sources import Tables, stream_bookings
 from staylens.streaming import jobs
 
@@ -283,7 +284,7 @@ def test_upsert_and_running_report_survive_new_and_interrupted_checkpoints(spark
          _interrupted(f"{tmp_folder}/r1", f"{tmp_folder}/r2"))
     _land(second, landing, "b.parquet")
     _run(jobs.start_running_stay_report, spark, landing, t.weather_path, report, f"{tmp_folder}/r2")
-    assert rows_of(current_counts(spark, report)) == rows_of(count_stays(spark, sf0001))
+    assert rows_of(jobs.current_counts(spark, report)) == rows_of(count_stays(spark, sf0001))
     # A second checkpoint on the same table, over the later feed alone.
     _land(second, f"{tmp_folder}/later", "b.parquet")
     _run(jobs.start_upsert_bookings, spark, f"{tmp_folder}/later", table, f"{tmp_folder}/t2")
@@ -322,3 +323,83 @@ def test_year_folders_make_one_stream_across_a_restart(spark, sf0001, tmp_folder
     for _ in range(2):
         _run(jobs.start_dedupe_bookings, spark, folders, out, ckpt)
     assert rows_of(spark.read.schema(BOOKINGS).parquet(out)) == rows_of(bookings.distinct())
+
+
+def test_running_report_publishes_all_counts_and_clears_up(spark, sf0001, tmp_folder):
+    whole, t = pq.read_table(f"{sf0001}/bookings.parquet"), Tables(sf0001)
+    landing, out = f"{tmp_folder}/bookings", f"{tmp_folder}/report"
+    parts = 5
+    for i in range(parts):
+        size = -(-whole.num_rows // parts)
+        _land(whole.slice(i * size, size), landing, f"{i}.parquet")
+    assert jobs.current_counts(spark, out).count() == 0
+    publisher = Publisher(out)
+    for i in range(parts):
+        publisher(count_stays_of(spark, t, landing, i + 1), i)
+        assert rows_of(jobs.current_counts(spark, out)) == rows_of(count_stays_of(spark, t, landing, i + 1))
+        assert len(os.listdir(out)) == min(i + 1, 3)
+    # Another run goes on from the newest and leaves what it finds, complete or not.
+    os.makedirs(f"{out}/published-{parts + 1:012d}")
+    assert rows_of(jobs.current_counts(spark, out)) == rows_of(count_stays(spark, sf0001))
+    _run(jobs.start_running_stay_report, spark, landing, t.weather_path, out, f"{tmp_folder}/ck")
+    assert max(os.listdir(out)) == f"published-{parts + 2:012d}"
+    assert rows_of(jobs.current_counts(spark, out)) == rows_of(count_stays(spark, sf0001))
+
+
+def count_stays_of(spark, tables, landing, files):
+    bookings = spark.read.schema(BOOKINGS).parquet(*[f"{landing}/{i}.parquet" for i in range(files)])
+    return enrich(bookings, tables.weather(spark)).groupBy("hotel_id", "stay_type").count()
+
+
+def test_delivery_through_a_connector_repeats_ids_after_a_failure(spark, sf0001, tmp_folder):
+    first, _ = _split_bookings(sf0001)
+    _land(first, f"{tmp_folder}/bookings", "a.parquet")
+    _land(pq.read_table(f"{sf0001}/hotel_weather.parquet"), f"{tmp_folder}/weather", "w.parquet")
+    index, ckpt = f"{tmp_folder}/index", f"{tmp_folder}/c1"
+
+    def deliver(checkpoint):  # Spark's JSON writer stands in for a search connector
+        _run(jobs.start_enrich_to_index, spark, f"{tmp_folder}/bookings", f"{tmp_folder}/weather", index, checkpoint,
+             connector="json")
+        return spark.read.json(index).select("doc_id", "id", "hotel_id", "wthr_date").collect()
+
+    once = deliver(ckpt)
+    t = Tables(sf0001)
+    assert len(once) == enrich(t.bookings(spark).where("ci_year = 2016"), t.weather(spark)).count()
+    twice = deliver(_interrupted(ckpt, f"{tmp_folder}/c2"))
+    assert sorted(twice) == sorted(once * 2)
+    assert len({r.doc_id for r in twice}) == len(set(once))
+
+
+def test_stay_weather_matches_in_any_order_and_forgets(spark, tmp_folder):
+    """Bookings and readings that are made up, a file of each a month, with rows up to 30 days late."""
+    start = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
+    bookings, weather, months = [], [], 14
+    for month in range(months):
+        now = start + dt.timedelta(days=30 * month)
+        for i in range(20):
+            made = now - dt.timedelta(days=i * 30 / 19)
+            check_in = (made + dt.timedelta(days=3 * i - 30)).date()  # from 30 days before the booking to 27 after
+            bookings.append((month, {"id": 100 * month + i, "date_time": made, "hotel_id": i % 3, "srch_ci": str(check_in),
+                                     "srch_co": str(check_in + dt.timedelta(days=1 + i % 5)), "ci_year": check_in.year}))
+        for i in range(31):
+            for hotel in (0, 1):
+                weather.append((month, {"_c0": hotel, "_c11": 50.0, "_c12": None, "_c13": (now - dt.timedelta(days=i)).date()}))
+    out, ckpt, state = f"{tmp_folder}/out", f"{tmp_folder}/ckpt", []
+    for month in range(months):
+        for rows, folder, schema in ((bookings, "b", BOOKINGS), (weather, "w", WEATHER_FEED)):
+            df = spark.createDataFrame([{**dict.fromkeys(schema.fieldNames()), **r} for m, r in rows if m == month], schema)
+            df.coalesce(1).write.mode("append").parquet(f"{tmp_folder}/{folder}")
+        query = jobs.start_stay_weather(spark, f"{tmp_folder}/b", f"{tmp_folder}/w", out, ckpt, available_now=True)
+        query.awaitTermination()
+        state.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    expected = sorted((b["id"], w["_c13"]) for _, b in bookings for _, w in weather
+                      if w["_c0"] == b["hotel_id"] and b["srch_ci"] <= str(w["_c13"]) < b["srch_co"])
+    assert sorted((r.id, r.wthr_date) for r in spark.read.parquet(out).collect()) == expected
+    assert len(expected) > 300 and max(state[7:]) <= 1.1 * max(state[:7])
+
+
+def test_processing_time_run_closes_all_windows_of_an_idle_feed(spark, sf0001):
+    from staylens.streaming import runs
+    got = runs.stream_sliding_counts_processing_time(spark, sf0001)
+    twice = count_stays(spark, sf0001).selectExpr("hotel_id", "stay_type", "2 * count as count")
+    assert rows_of(got.groupBy("hotel_id", "stay_type").agg(F.sum("count"))) == rows_of(twice)
