@@ -78,6 +78,14 @@ def enrich(bookings: DataFrame, weather: DataFrame, date_mode: str = CALENDAR,
     return joined.select(*ENRICHED_COLUMNS, *extra)
 
 
+# The steps of ``enriched_counts`` that gather rows by hotel, and how each splits a hotel that holds
+# much of the bookings. Both count inside every task first, so what is gathered needs no split.
+COUNT_SPLITS = (
+    "bookings per hotel and stay class: none, as each task sends one row per class",
+    "readings per hotel, joined to the classes: none, as one row per hotel meets one row per class",
+)
+
+
 def enriched_counts(measured: DataFrame, weather: DataFrame | None,
                     by: Sequence[str] = ("hotel_id", "stay_type"),
                     passing: DataFrame | None = None) -> DataFrame:

@@ -1,11 +1,19 @@
-"""Reports that help to plan: room occupancy, and how late the booking feed runs."""
+"""Reports that help to plan: room occupancy, the pace of bookings, and how late their feed runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import month_start, utc_date
+from staylens.functions.stays import is_valid_stay
+from staylens.operators.bookings import with_stay
+from staylens.operators.enrich import COUNT_SPLITS
+from staylens.operators.joins import DEFAULT_HOT_SHARE
+from staylens.operators.weather import passing_counts_per_hotel
 from staylens.plans.bookings import hotel_nights_per_day
+from staylens.plans.sqltext import MEASURED_CTE
+from staylens.sources import Tables
 
 
 def hotel_occupancy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +53,88 @@ def booking_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     later = Window.orderBy("hours_late").rowsBetween(1, Window.unboundedFollowing)
     return hours.select("hours_late", "rows", F.coalesce(F.sum("rows").over(later), F.lit(0)).alias("dropped_rows"),
                         F.coalesce(F.sum("versions").over(later), F.lit(0)).alias("lost_versions"))
+
+
+def hotel_booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays and nights on the books for each hotel and stay month, at every month start up to it.
+
+    At a snapshot, the first instant of a month, a booking stands as its latest
+    version from before then. So a version counts from the month start after it
+    until the one after its successor. Each version adds to the books where its
+    span begins and takes away where it ends; those changes are summed per month
+    first, and only the few months of a hotel's books are filled in between. A
+    stay is never joined to the months it is on the books.
+    """
+    versions = Tables(data_dir).bookings(spark).select("id", "date_time", "hotel_id", "srch_ci", "srch_co")
+    # Rows with equal id and time are copies. Partitioned by id, they are dropped without another shuffle.
+    known = with_stay(versions.repartition("id").dropDuplicates(["id", "date_time"])).withColumn(
+        "replaced", F.lead("date_time").over(Window.partitionBy("id").orderBy("date_time")))
+
+    def next_month(day: Column) -> Column:
+        return F.add_months(month_start(day), 1)
+
+    def month_after(instant: str) -> Column:
+        """The first month start later than an instant, or at most a microsecond before the next."""
+        return next_month(utc_date(instant))
+
+    stay_month = month_start("srch_ci")
+    # A version that is replaced at the very start of a month still stands at that snapshot.
+    until = F.least(next_month(stay_month), month_after("replaced"))
+    spans = known.where(F.col("hotel_id").isNotNull() & is_valid_stay("diff_days")).select(
+        "hotel_id", stay_month.alias("stay_month"), "diff_days", month_after("date_time").alias("since"),
+        until.alias("until")).where(F.col("since") < F.col("until"))
+    changes = spans.select("hotel_id", "stay_month", F.explode(F.array(
+        F.struct(F.col("since").alias("month"), F.lit(1).alias("stays"), F.col("diff_days").alias("nights")),
+        F.struct(F.col("until").alias("month"), F.lit(-1).alias("stays"), (-F.col("diff_days")).alias("nights")))).alias("c"))
+    per_month = changes.groupBy("hotel_id", "stay_month", "c.month").agg(
+        F.sum("c.stays").alias("stays"), F.sum("c.nights").alias("nights"))
+    ordered = Window.partitionBy("hotel_id", "stay_month").orderBy("month")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    books = per_month.select("hotel_id", "stay_month", "month", F.lead("month").over(ordered).alias("next"),
+                             F.sum("stays").over(so_far).alias("stays"), F.sum("nights").over(so_far).alias("nights"))
+    return books.where("stays > 0").select(
+        "hotel_id", "stay_month",
+        F.explode(F.sequence("month", F.add_months("next", -1), F.expr("INTERVAL 1 MONTH"))).alias("snapshot"),
+        "stays", "nights")
+
+
+def hotel_skew_plan(spark: SparkSession, data_dir: str, min_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """The hotels that hold at least ``min_share`` of all booking rows, with their load in the enrichment.
+
+    ``joined_rows`` are the enriched rows a hotel makes. ``splits`` tells for each
+    step of the stay report that gathers rows by hotel how it would split this
+    one; the enrichment itself splits hot hotels in ``operators.joins``.
+    """
+    t = Tables(data_dir)
+    counts = t.bookings(spark).groupBy("hotel_id").agg(F.count("*").alias("rows"))
+    total = counts.select(F.sum("rows")).scalar()
+    hot = counts.where(F.col("hotel_id").isNotNull() & (F.col("rows") >= total * F.lit(min_share)))
+    weather_rows = F.coalesce("passing", F.lit(0).cast("long"))
+    return hot.join(passing_counts_per_hotel(t.weather(spark)), "hotel_id", "left").select(
+        "hotel_id", "rows", (F.col("rows") / total).alias("share"), weather_rows.alias("weather_rows"),
+        (F.col("rows") * weather_rows).alias("joined_rows"), F.array(*map(F.lit, COUNT_SPLITS)).alias("splits"))
+
+
+# Without the splits, which are this library's own.
+HOT_HOTELS_SQL = """
+WITH counts AS (SELECT hotel_id, count(*) AS rows FROM bookings GROUP BY 1),
+passing AS (SELECT _c0, count(*) AS n FROM hotel_weather WHERE _c11 > 0 OR _c12 > 0 GROUP BY 1)
+SELECT hotel_id, rows, rows / (SELECT count(*) FROM bookings) AS share, coalesce(n, 0) AS weather_rows,
+       rows * coalesce(n, 0) AS joined_rows
+FROM counts LEFT JOIN passing ON _c0 = hotel_id
+WHERE hotel_id IS NOT NULL AND rows * 100 >= (SELECT count(*) FROM bookings)
+"""
+
+BOOKING_PACE_SQL = f"""
+WITH {MEASURED_CTE},
+snapshots AS (SELECT unnest(generate_series(TIMESTAMP '2014-01-01', TIMESTAMP '2018-12-01', INTERVAL 1 MONTH)) AS s),
+standing AS (
+  SELECT s, * FROM snapshots JOIN classified ON date_time < s AT TIME ZONE 'UTC'
+  QUALIFY row_number() OVER (PARTITION BY s, id ORDER BY date_time DESC) = 1
+)
+SELECT hotel_id, CAST(date_trunc('month', srch_ci) AS DATE) AS stay_month, CAST(s AS DATE) AS snapshot,
+       count(*) AS stays, CAST(sum(diff_days) AS BIGINT) AS nights
+FROM standing
+WHERE hotel_id IS NOT NULL AND diff_days BETWEEN 1 AND 30 AND s <= date_trunc('month', srch_ci)
+GROUP BY 1, 2, 3
+"""
