@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from staylens.llm.columns import id_and_text
-from staylens.llm.word_blocks import expand_numbers, squeeze_numbers
+from staylens.llm.word_blocks import expand, expand_numbers, squeeze, squeeze_numbers
 
 BLOCK_BYTES = 6_000_000
 BUCKET_BYTES = 12_000_000
@@ -181,13 +181,20 @@ def _by_document(found: pa.Table) -> pa.Table:
                      "starts": pa.ListArray.from_arrays(bounds, starts[np.argsort(owner, kind="stable")])})
 
 
+def _squeeze_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they travel to the join: packed tighter than a shuffle packs its rows."""
+    for batch in batches:
+        packed = pa.array([squeeze(text.as_py(), level=1) for text in batch.column(2)], pa.binary())
+        yield batch.set_column(2, "packed", packed)
+
+
 def _cut(window: int):
     """Drop the words that lie in a repeated window."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
-                words = text.as_py().encode().split()  # splits at exactly the six separators
+            for text, starts in zip(batch.column("packed"), batch.column("starts"), strict=True):
+                words = expand(text.as_py()).split()  # splits at exactly the six separators
                 sizes.append(len(words))
                 own: list[dict] = []
                 if starts.is_valid:
@@ -228,7 +235,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     id_type = rows.schema["doc_id"].dataType
     name = id_type.simpleString()
     packed = f"ids array<{name}>, keys array<long>, sizes binary, starts binary"
-    windows = rows.select("doc_id", "key", F.col("text").cast("binary")).mapInArrow(
+    texts = rows.select("doc_id", "key", F.col("text").cast("binary"))
+    windows = texts.mapInArrow(
         _windows(to_arrow_type(id_type), window, buckets), f"block long, bucket int, {packed}, hashes binary")
     repeats = (windows.groupBy("bucket").applyInArrow(_find_repeats, f"block long, {packed}")
                .groupBy("block").applyInArrow(_by_document, f"doc_id {name}, key long, starts array<int>")
@@ -236,5 +244,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
                .groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
                .agg(F.flatten(F.collect_list("starts")).alias("starts")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
-    return rows.join(repeats, same, "left").select("doc_id", "text", "starts").mapInArrow(
+    packed_texts = texts.mapInArrow(_squeeze_texts, f"doc_id {name}, key long, packed binary")
+    return packed_texts.join(repeats, same, "left").select("doc_id", "packed", "starts").mapInArrow(
         _cut(window), f"doc_id {name}, n_words long, removed {SPANS}, text string")

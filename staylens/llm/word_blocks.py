@@ -30,8 +30,8 @@ BLOCK_CHARS = 40_000_000
 _TEXTS = -1  # the bucket of the row that holds a block's texts
 
 
-def squeeze(raw: bytes) -> bytes:
-    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=6).compress(raw, asbytes=True)
+def squeeze(raw: bytes, level: int = 6) -> bytes:
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(raw, asbytes=True)
 
 
 def expand(packed: bytes) -> bytes:
