@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from staylens.llm.byte_vocabulary import SPLIT_PATTERN, encoding, read_ranks
 from staylens.llm.columns import id_and_text
-from staylens.llm.word_blocks import answers_in_place, expand_words, split_texts, squeeze_numbers, texts_of
+from staylens.llm.word_blocks import TEXTS, answers_in_place, expand_words, squeeze_numbers, text_blocks, texts_of
+
+BLOCK_CHARS = 12_000_000
 
 
 def pretokens(text: str) -> list[str]:
@@ -33,7 +36,8 @@ def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_c
     ``ids`` are little-endian unsigned 32-bit integers, as the ranks in
     ``vocabulary_file`` give them. Special strings are plain text. A null or
     empty text has no ids; repeated rows each return; an empty table gives an
-    empty result. ``buckets``, the number of tasks that share the distinct
+    empty result. ``docs`` is a table or otherwise gives its rows in the same
+    order when a lost task runs again. ``buckets``, the number of tasks that share the distinct
     words, is the session's number of shuffle partitions by default.
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("marked", F.lit(False))
@@ -47,7 +51,8 @@ def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_c
         known: dict[bytes, list[int]] = {}
         for batch in batches:
             lengths, tokens = [], []
-            for packed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            batch = batch.filter(pc.not_equal(batch.column("bucket"), TEXTS))
+            for packed in zip(batch.column("sizes").to_pylist(), batch.column("data").to_pylist(), strict=True):
                 words = expand_words(*packed)
                 for word in words:
                     if word not in known:
@@ -56,10 +61,11 @@ def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_c
                 lengths.append(squeeze_numbers(np.array([len(i) for i in ids])))
                 tokens.append(squeeze_numbers(np.array([x for i in ids for x in i], np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(lengths, pa.binary()), pa.array(tokens, pa.binary())],
+                [batch.column("block"), batch.column("bucket"), pa.array(lengths, pa.binary()), pa.array(tokens, pa.binary())],
                 names=["block", "bucket", "lengths", "tokens"])
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block = block.filter(pc.equal(block.column("bucket"), TEXTS))
         lengths = answers_in_place(answers, "lengths").astype(np.int64)
         tokens = answers_in_place(answers, "tokens")
         starts = np.cumsum(lengths) - lengths
@@ -71,9 +77,12 @@ def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_c
             out.append(tokens[np.repeat(starts[words] - before, length) + np.arange(length.sum())].tobytes())
         return pa.table({"doc_id": pa.array(doc_ids, arrow_type), "ids": pa.array(out, pa.binary())})
 
-    blocks, words = split_texts(texts, pretokens, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    answers = words.mapInArrow(encode_words, "block long, bucket int, lengths binary, tokens binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Texts are dealt by block and words by bucket, in one shuffle that both steps below read.
+    key = F.when(F.col("bucket") == TEXTS, F.col("block")).otherwise(-1 - F.col("bucket"))
+    rows = text_blocks(texts, pretokens, buckets, BLOCK_CHARS).withColumn("key", key).repartition(buckets, "key")
+    answers = rows.mapInArrow(encode_words, "block long, bucket int, lengths binary, tokens binary")
+    return rows.groupBy("key").cogroup(answers.groupBy("block")).applyInArrow(
         assemble, f"doc_id {id_type.simpleString()}, ids binary")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from staylens.llm.columns import written
 
 BLOCK_CHARS = 40_000_000
-_TEXTS = -1  # the bucket of the row that holds a block's texts
+TEXTS = -1  # the bucket of the row that holds a block's texts
 
 
 def squeeze(raw: bytes, level: int = 6) -> bytes:
@@ -67,14 +67,14 @@ def _block_rows(block: int, ids: list, marks: list[bool], texts: list[np.ndarray
     bucket = np.array([zlib.crc32(word) % buckets for word in words], np.int64)
     # Sorted words share their beginnings, which compresses well.
     order = np.array(sorted(range(len(words)), key=lambda i: (bucket[i], words[i])), np.int64)
-    place = np.empty(len(words), np.int64)
+    place = np.empty(len(words), np.int32)
     place[order] = np.arange(len(words))
     flat = np.concatenate(texts)
     # Texts name words by rank, commonest first, which compresses best.
     ranked = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
-    rank = np.empty(len(words), np.int64)
+    rank = np.empty(len(words), np.int32)
     rank[ranked] = np.arange(len(words))
-    yield (block, _TEXTS, ids, marks, squeeze_numbers(np.array([len(t) for t in texts])),
+    yield (block, TEXTS, ids, marks, squeeze_numbers(np.array([len(t) for t in texts])),
            squeeze_numbers(rank[flat]), squeeze_numbers(place[ranked]))
     marked = np.bincount(place[flat[np.repeat(np.array(marks, bool), [len(t) for t in texts])]], minlength=len(words))
     ends = np.cumsum(np.bincount(bucket, minlength=buckets))
@@ -85,16 +85,13 @@ def _block_rows(block: int, ids: list, marks: list[bool], texts: list[np.ndarray
                squeeze_numbers(marked[start:end]))
 
 
-def split_texts(texts: DataFrame, find_words: Callable[[str], list], buckets: int) -> tuple[DataFrame, DataFrame]:
-    """The blocks of ``texts``: a table of their texts and one of their words.
+def text_blocks(texts: DataFrame, find_words: Callable[[str], list], buckets: int,
+                block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The blocks of ``texts``, with rows for their texts and for their words.
 
     ``texts`` has columns ``doc_id``, ``text`` and ``marked``; ``find_words``
-    splits a text into words, all str or all bytes. The first table has a row
-    per ``block`` with ``doc_ids``, ``marks`` and the packed numbers of words
-    (``sizes``), the words of all texts by rank (``data``) and the place of each
-    rank (``extra``). The second has a row per ``block`` and
-    ``bucket`` with the packed words (``sizes``, ``data``) and the number of
-    times each occurs in marked texts of the block (``counts``).
+    splits a text into words, all str or all bytes. ``split_texts`` tells what
+    the rows hold; those of texts have ``TEXTS`` for a bucket.
     """
     id_type = texts.schema["doc_id"].dataType
     layout = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("doc_ids", pa.list_(to_arrow_type(id_type))),
@@ -116,19 +113,32 @@ def split_texts(texts: DataFrame, find_words: Callable[[str], list], buckets: in
                 words = find_words(text)
                 ids.append(doc_id)
                 marks.append(mark)
-                found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+                found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 size += len(text)
-                if size >= BLOCK_CHARS:
+                if size >= block_chars:
                     yield finished()
                     block, ids, marks, found, numbers, size = block + 1, [], [], [], _Numbers(), 0
         if ids:
             yield finished()
 
-    blocks = written(texts.select("doc_id", "text", "marked").mapInArrow(
+    return texts.select("doc_id", "text", "marked").mapInArrow(
         split, f"block long, bucket int, doc_ids array<{id_type.simpleString()}>, marks array<boolean>, "
-               "sizes binary, data binary, extra binary"))
-    return (blocks.where(F.col("bucket") == _TEXTS).select("block", "doc_ids", "marks", "sizes", "data", "extra"),
-            blocks.where(F.col("bucket") != _TEXTS).select("block", "bucket", "sizes", "data", F.col("extra").alias("counts"))
+               "sizes binary, data binary, extra binary")
+
+
+def split_texts(texts: DataFrame, find_words: Callable[[str], list], buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks of ``texts``, written: a table of their texts and one of their words.
+
+    Takes the arguments of ``text_blocks``. The first table has a row
+    per ``block`` with ``doc_ids``, ``marks`` and the packed numbers of words
+    (``sizes``), the words of all texts by rank (``data``) and the place of each
+    rank (``extra``). The second has a row per ``block`` and
+    ``bucket`` with the packed words (``sizes``, ``data``) and the number of
+    times each occurs in marked texts of the block (``counts``).
+    """
+    blocks = written(text_blocks(texts, find_words, buckets))
+    return (blocks.where(F.col("bucket") == TEXTS).select("block", "doc_ids", "marks", "sizes", "data", "extra"),
+            blocks.where(F.col("bucket") != TEXTS).select("block", "bucket", "sizes", "data", F.col("extra").alias("counts"))
             .repartition(buckets, "bucket"))
 
 
