@@ -22,7 +22,7 @@ from staylens.llm.byte_vocabulary import SPLIT_PATTERN, encoding, read_ranks
 from staylens.llm.columns import id_and_text
 from staylens.llm.word_blocks import TEXTS, answers_in_place, expand_words, squeeze_numbers, text_blocks, texts_of
 
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 5_000_000
 
 
 def pretokens(text: str) -> list[str]:

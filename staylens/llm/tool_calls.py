@@ -8,6 +8,9 @@ arguments; levels put every call behind those it uses. Arguments are checked aga
 tools' declared parameters. Every event becomes one line of canonical JSON: keys
 in alphabetical order, no spaces. A conversation stays a set of rows, so its
 length has no limit.
+
+Linking works on ids and turns alone. An event is known by a digest, under which
+its line, with the text, is shuffled once to meet what was found out about it.
 """
 
 from __future__ import annotations
@@ -23,6 +26,14 @@ JSON_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|
 Tools = dict[str, dict[str, tuple[str, bool]]]
 
 
+_PLAIN = "array<string>"
+
+
+def _digest(*columns: str) -> list[Column]:
+    """128 bits that stand for the columns' values; never null."""
+    return [F.xxhash64(F.lit(half), *columns).alias(name) for half, name in enumerate(("_left", "_right"))]
+
+
 def argument_errors(tools: Tools) -> Column:
     """What is wrong with the call in columns ``name``, ``raw`` and ``arguments``; an empty list if nothing."""
     errors = F.array(F.lit("unknown tool"))
@@ -88,6 +99,54 @@ def call_levels(calls: DataFrame) -> DataFrame:
     return done
 
 
+def _events(messages: DataFrame) -> DataFrame:
+    """A row per message (``step`` 0), call (1) and result (2), with its text or arguments in ``raw``."""
+    kinds = "array<struct<step:int,call_id:string,name:string,raw:string>>"
+    is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
+    own = F.struct(F.when(is_result, 2).otherwise(0), F.when(is_result, F.col("call_id")), "role", F.coalesce("text", F.lit("")))
+    calls = F.transform("calls", lambda c: F.struct(F.lit(1), c["id"], c["name"], c["arguments"]))
+    events = F.concat(F.array(own).cast(kinds), F.coalesce(calls.cast(kinds), F.array().cast(kinds)))
+    return messages.select("conv_id", "turn", F.inline(events)).select(
+        "*", *_digest("conv_id", "turn", "step", "call_id", "name", "raw"))
+
+
+def _links(events: DataFrame) -> DataFrame:
+    """What linking finds out about each call and result that has an id.
+
+    Columns: the event's digest, ``level``, ``own_turn`` (that of the call, for a
+    result) and ``problems``.
+    """
+    half = ["_left", "_right"]
+    # A struct is never null, so that a missing conversation id is one like any other.
+    known = written(events.where("step > 0 and call_id is not null").select(
+        F.struct("conv_id").alias("conv_id"), "turn", "call_id", (F.col("step") == 1).alias("is_call"), *half,
+        F.when(F.col("step") == 1, F.regexp_extract_all("raw", F.lit(r"\$result:([^\"\s]+)"), 1)).alias("needs")).distinct())
+    calls = known.where("is_call")
+    levels = call_levels(calls.select("conv_id", "turn", "call_id", "needs"))
+    # Calls of one id and turn are numbered, and results dealt to them in order; the last call takes what is left.
+    same = Window.partitionBy("conv_id", "call_id", "use")
+    asking = calls.withColumn("use", _place("turn", F.lit(True))).select(
+        "conv_id", "call_id", "use", "turn", F.row_number().over(same.orderBy(*half)).alias("nth"), F.struct(*half).alias("asked"))
+    answering = (with_use(known.drop("needs")).withColumn("n", F.count_if("is_call").over(same))
+                 .withColumn("nth", F.row_number().over(same.orderBy("is_call", _place("turn", F.lit(False)), *half)))
+                 .where("not is_call")
+                 .select("conv_id", "call_id", "use", F.least("nth", F.col("n").cast("int")).alias("nth"),
+                         F.col("turn").alias("result_turn"), F.struct(*half).alias("answered")))
+    linked = (asking.join(levels, ["conv_id", "call_id", "use"], "left")
+              .join(answering.hint("shuffle_hash"), ["conv_id", "call_id", "use", "nth"], "full"))
+    of_calls = linked.where("asked is not null").select("asked.*", "level", F.col("turn").alias("own_turn"), _problems(
+        (F.col("answered").isNull(), "no result"), (F.col("level").isNull(), "circular use")).alias("problems"))
+    of_results = linked.where("answered is not null").select(
+        "answered.*", "level", F.when(F.col("asked").isNotNull(), F.col("turn")).otherwise(F.col("result_turn")).alias("own_turn"),
+        _problems((F.col("asked").isNull(), "no call")).alias("problems"))
+    # A call with several results is found once for each.
+    return of_calls.distinct().unionByName(of_results)
+
+
+def _problems(*checks: tuple[Column, str]) -> Column:
+    return F.array_compact(F.array(*(F.when(check, F.lit(text)) for check, text in checks)))
+
+
 def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     """One row per event of every conversation, with its line of JSON.
 
@@ -100,46 +159,27 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     ``step`` (0 message, 1 call, 2 result), ``call_id``, ``errors`` and
     ``json``. Sorted by ``turn``, ``level``, ``step`` and ``call_id`` the
     events of a turn stand in an order in which each follows what it needs.
-    Errors name wrong arguments, a call without result, a result without call
-    and calls in a circle. Arguments that are not JSON are written as a string.
-    Null texts are empty; repeated messages are read once.
+    Errors name wrong arguments, a call without id or result, a result without
+    call and calls in a circle. Arguments that are not JSON are written as a
+    string. Null texts are empty, and what a table repeats is read once. An empty
+    table gives no rows.
     """
-    rows = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"), "calls", "call_id").distinct()
-    calls = rows.select("conv_id", "turn", F.explode("calls").alias("call")).select(
-        "conv_id", "turn", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"),
-        F.col("call.arguments").alias("raw")).distinct()
-    # Calls without their arguments are small; kept, they save reading the texts anew for each use.
-    brief = written(calls.select("conv_id", "turn", "call_id", F.regexp_extract_all(
-        "raw", F.lit(r"\$result:([^\"\s]+)"), 1).alias("needs")))
-    levels = call_levels(brief)
-    # Calls of one id and turn are numbered, and results dealt to them in order; the last call takes what is left.
-    same = Window.partitionBy("conv_id", "call_id", "use")
-    asking = (calls.withColumn("use", _place("turn", F.lit(True))).withColumn("nth", F.row_number().over(same.orderBy("name", "raw")))
-              .withColumn("arguments", F.try_parse_json("raw")).withColumn("asked", F.lit(True)))
-    results = rows.where("role = 'tool'").select("conv_id", "call_id", "turn", F.lit(False).alias("is_call"), "text")
-    events = with_use(results.union(brief.select("conv_id", "call_id", "turn", F.lit(True), F.lit(None).cast("string"))))
-    answering = (events.withColumn("n", F.count_if("is_call").over(same))
-                 .withColumn("nth", F.row_number().over(same.orderBy("is_call", _place("turn", F.lit(False)), "text"))).where("not is_call")
-                 .select("conv_id", "call_id", "use", F.least("nth", F.col("n").cast("int")).alias("nth"),
-                         F.col("turn").alias("result_turn"), "text", F.lit(True).alias("answered")))
-    linked = (asking.join(levels, ["conv_id", "call_id", "use"], "left")
-              .join(answering.hint("shuffle_hash"), ["conv_id", "call_id", "use", "nth"], "full"))
-
-    def problems(*checks: tuple[Column, str]) -> Column:
-        return F.array_compact(F.array(*(F.when(check, F.lit(text)) for check, text in checks)))
-
-    none = F.array().cast("array<string>")
-    said = rows.where("role is null or role != 'tool'").select(
-        "conv_id", "turn", F.lit(0).alias("level"), F.lit(0).alias("step"), F.lit(None).cast("string").alias("call_id"),
-        none.alias("errors"), F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("json"))
-    written_arguments = F.coalesce("arguments", F.col("raw").cast("variant"))
-    asked = linked.where("asked").dropDuplicates(["conv_id", "turn", "call_id", "nth"]).select(
-        "conv_id", "turn", "level", F.lit(1).alias("step"), "call_id",
-        F.concat(argument_errors(tools), problems((F.col("answered").isNull(), "no result"),
-                                                  (F.col("level").isNull(), "circular use"))).alias("errors"),
-        F.to_json(F.struct(written_arguments.alias("arguments"), F.col("call_id").alias("id"), "name")).alias("json"))
-    answered = linked.where("answered").select(
-        "conv_id", F.when(F.col("asked"), F.col("turn")).otherwise(F.col("result_turn")).alias("turn"), "level", F.lit(2).alias("step"), "call_id",
-        problems((F.col("asked").isNull(), "no call")).alias("errors"),
-        F.to_json(F.struct("call_id", F.col("text").alias("content"), F.lit("tool").alias("role"))).alias("json"))
-    return said.unionByName(asked).unionByName(answered)
+    events = _events(messages)
+    half = ["_left", "_right"]
+    raw = F.col("raw")
+    parsed = F.coalesce("arguments", raw.cast("variant"))
+    said = F.to_json(F.struct(raw.alias("content"), F.col("name").alias("role")))
+    asked = F.to_json(F.struct(parsed.alias("arguments"), F.col("call_id").alias("id"), "name"))
+    answered = F.to_json(F.struct("call_id", raw.alias("content"), F.lit("tool").alias("role")))
+    is_call = F.col("step") == 1
+    lines = (events.withColumn("arguments", F.when(is_call, F.try_parse_json("raw"))).select(
+        *half, "conv_id", "turn", "step", "call_id",
+        F.when(is_call, argument_errors(tools)).otherwise(F.array().cast(_PLAIN)).alias("found"),
+        F.when(is_call, asked).when(F.col("step") == 0, said).otherwise(answered).alias("json")).dropDuplicates(half))
+    unlinked = _problems((is_call & F.col("call_id").isNull(), "no id"),
+                         ((F.col("step") == 2) & F.col("call_id").isNull(), "no call"))
+    linked = F.col("problems").isNotNull()
+    return lines.join(_links(events), half, "left").select(
+        "conv_id", F.when(linked, F.col("own_turn")).otherwise(F.col("turn")).alias("turn"),
+        F.when(linked, F.col("level")).when(F.col("step") < 2, 0).alias("level"), "step", "call_id",
+        F.concat("found", F.coalesce("problems", unlinked)).alias("errors"), "json")

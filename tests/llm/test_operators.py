@@ -334,6 +334,18 @@ def test_tool_calls_without_turn_and_with_ids_used_again(spark):
     assert answered == Counter([(1, None, "r"), (2, 5, "r"), (3, 1, "r1"), (3, 1, "rb"), (3, 5, "r5"), (4, 1, "rx"), (4, 1, "ry")])
 
 
+def test_tool_calls_without_ids_and_no_messages(spark):
+    schema = ("conv_id long, turn int, role string, text string, calls array<struct<id:string,name:string,arguments:string>>, "
+              "call_id string")
+    # Made-up chats without ids of calls, results or conversations.
+    rows = [(1, 1, "assistant", "", [(None, "find", "{}")], None), (1, 2, "tool", "r", None, None), (1, 2, "tool", "r", None, None),
+            (None, 1, "assistant", None, [("a", "find", "{}")], None), (None, 2, "tool", "ra", None, "a"), (2, 1, None, None, None, None)]
+    got = tool_calls.link_tool_calls(spark.createDataFrame(rows, schema), {"find": {}}).collect()
+    assert Counter((r.conv_id, r.turn, r.level, r.step, *r.errors) for r in got) == Counter([
+        (1, 1, 0, 0), (1, 1, 0, 1, "no id"), (1, 2, None, 2, "no call"), (None, 1, 0, 0), (None, 1, 0, 1), (None, 1, 0, 2), (2, 1, 0, 0)])
+    assert tool_calls.link_tool_calls(spark.createDataFrame([], schema), {"find": {}}).count() == 0
+
+
 def test_crc_of_pieces_matches_zlib(docs):
     pieces = packing.token_pieces(docs, tokenizer("byte_bpe_50k.json"), 0).withColumn("crc", F.crc32("ids"))
     assert all(zlib.crc32(r.ids) == r.crc for r in pieces.limit(20).collect())
