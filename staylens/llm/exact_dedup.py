@@ -21,8 +21,9 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from staylens.llm.columns import ROW, id_and_text, numbered
+from staylens.llm.columns import id_and_text, numbered
 
 # A stored key takes about 250 bytes of a worker's memory.
 BUCKET_KEYS = 400_000
@@ -83,9 +84,9 @@ class LiveDigests:
 
     def __init__(self, groups: int = 1024):
         self.filter = CuckooFilter(groups)
-        self.stored: dict[bytes, tuple[int | None, int]] = {}
+        self.stored: dict[bytes, tuple[int | str | None, int]] = {}
 
-    def insert(self, key: bytes, doc_id: int | None, copies: int = 1) -> None:
+    def insert(self, key: bytes, doc_id: int | str | None, copies: int = 1) -> None:
         if key in self.filter and (live := self.stored.get(key)):
             self.stored[key] = max((i for i in (live[0], doc_id) if i is not None), default=None), live[1] + copies
             return
@@ -113,21 +114,22 @@ def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                                    F.lpad(F.hex(F.octet_length("text").cast("long")), 16, "0"))).alias("key"))
 
 
-_INDEX = "key binary, keep_id long, copies long"
+def _merge(id_type: pa.DataType):
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Apply rows of key, doc_id and copies in turn; null copies delete the key."""
+        live = LiveDigests()
+        for batch in batches:
+            for key, doc_id, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if copies is None:
+                    live.delete(key)
+                else:
+                    live.insert(key, doc_id, copies)
+        keep, copies = ([v[i] for v in live.stored.values()] for i in (0, 1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(live.stored), pa.binary()), pa.array(keep, id_type), pa.array(copies, pa.int64())],
+            names=["key", "keep_id", "copies"])
 
-
-def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply rows of key, doc_id and copies in turn; null copies delete the key."""
-    live = LiveDigests()
-    for batch in batches:
-        for key, doc_id, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if copies is None:
-                live.delete(key)
-            else:
-                live.insert(key, doc_id, copies)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(live.stored), pa.binary()), pa.array([v[0] for v in live.stored.values()], pa.int64()),
-         pa.array([v[1] for v in live.stored.values()], pa.int64())], names=["key", "keep_id", "copies"])
+    return merge
 
 
 def update_index(index: DataFrame | None, new: DataFrame, deleted: DataFrame | None = None,
@@ -140,24 +142,26 @@ def update_index(index: DataFrame | None, new: DataFrame, deleted: DataFrame | N
     ``copies``. A deleted key that no text has is passed over; one that returns
     starts anew.
     """
-    came = new.select("key", F.col("doc_id").cast("long").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
-    came = came.mapInArrow(_merge, _INDEX)
+    id_type = new.schema["doc_id"].dataType
+    merge, layout = _merge(to_arrow_type(id_type)), f"key binary, keep_id {id_type.simpleString()}, copies long"
+    came = new.select("key", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
+    came = came.mapInArrow(merge, layout)
     if buckets is None:
         partitions = int(new.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(partitions, new.count() // BUCKET_KEYS + 1)
     if index is None and deleted is None:
-        return came.repartition(buckets, "key").mapInArrow(_merge, _INDEX)
+        return came.repartition(buckets, "key").mapInArrow(merge, layout)
     steps = [came.withColumn("step", F.lit(2))]
     if index is not None:
         steps.append(index.withColumn("step", F.lit(0)))
     if deleted is not None:
-        steps.append(deleted.select("key", F.lit(None).cast("long").alias("keep_id"),
+        steps.append(deleted.select("key", F.lit(None).cast(id_type).alias("keep_id"),
                                     F.lit(None).cast("long").alias("copies"), F.lit(1).alias("step")).distinct())
     changes = steps[0]
     for step in steps[1:]:
         changes = changes.unionByName(step)
     return (changes.repartition(buckets, "key").sortWithinPartitions("step").drop("step")
-            .mapInArrow(_merge, _INDEX))
+            .mapInArrow(merge, layout))
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -182,11 +186,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     It is a row with the largest ``doc_id``; one without ``doc_id`` stays only
     if no copy has one.
     """
-    rows = numbered(docs)
-    named = rows.select(F.struct(F.col(id_col).alias("id"), ROW).alias("doc_id"), F.col(text_col).alias("text"))
-    keys = digests(named).select("key", F.col("doc_id.id").alias("doc_id"), F.col(f"doc_id.{ROW}").alias(ROW))
+    rows, row = numbered(docs)
+    named = rows.select(F.struct(F.col(id_col).alias("id"), row).alias("doc_id"), F.col(text_col).alias("text"))
+    keys = digests(named).select("key", F.col("doc_id.id").alias("doc_id"), F.col(f"doc_id.{row}").alias(row))
     index = update_index(None, keys).select(F.col("key").alias("_key"), "keep_id")
     # By key and doc_id, so that the copies of a common text spread over the tasks.
-    stay = keys.groupBy("key", "doc_id").agg(F.min(ROW).alias(ROW)).join(
+    stay = keys.groupBy("key", "doc_id").agg(F.min(row).alias(row)).join(
         index, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi")
-    return rows.join(stay.select(ROW), ROW, "left_semi").drop(ROW)
+    return rows.join(stay.select(row), row, "left_semi").drop(row)

@@ -16,6 +16,7 @@ from staylens.llm import (
     byte_bpe, divergence, exact_dedup, fuzzy_lines, maxent, neighbours, packing, repeated_passages, simhash, toxicity,
     whitening)
 from staylens.llm import token_counts as counts
+from staylens.llm.columns import unused
 
 TOKEN_LIMIT = 4096
 SEPARATOR = 0
@@ -110,5 +111,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a model learned from ``labels`` does not call toxic."""
-    scored = toxicity.with_toxicity(docs, toxicity.train(docs, labels), score_col="_score")
-    return scored.where("_score < 0.5").drop("_score")
+    score = unused(docs, "_score")
+    return toxicity.with_toxicity(docs, toxicity.train(docs, labels), score_col=score).where(F.col(score) < 0.5).drop(score)

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import ROW, id_and_text, numbered, written
+from staylens.llm.columns import id_and_text, numbered, written
 from staylens.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -155,8 +155,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     It is a row with the least ``doc_id``; one without ``doc_id`` stays only if
     no other of the group has one.
     """
-    rows = numbered(docs)
-    ranked = rows.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), ROW).alias("doc_id"),
+    rows, row = numbered(docs)
+    ranked = rows.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), row).alias("doc_id"),
                          F.col(text_col).alias("text"))
-    stay = near_duplicates(ranked, words, max_bits).where("doc_id = component_id").select(F.col(f"doc_id.{ROW}").alias(ROW))
-    return rows.join(stay, ROW, "left_semi").drop(ROW)
+    stay = near_duplicates(ranked, words, max_bits).where("doc_id = component_id").select(F.col(f"doc_id.{row}").alias(row))
+    return rows.join(stay, row, "left_semi").drop(row)

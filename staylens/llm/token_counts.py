@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import id_and_text
+from staylens.llm.columns import CACHED_LENGTH, id_and_text
 
 TABLE_SIZE = 50_000
 CACHE_SIZE = 400_000
@@ -56,7 +56,9 @@ class Lengths(dict):
             self.clear()
             self.update(self.common)
         # A lone space mark is one token, which an empty text would not give.
-        self[word] = n = len(self.encode(word)) if word else 1
+        n = len(self.encode(word)) if word else 1
+        if len(word) <= CACHED_LENGTH:
+            self[word] = n
         return n
 
 

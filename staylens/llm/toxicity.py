@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import id_and_text, written
+from staylens.llm.columns import CACHED_LENGTH, id_and_text, written
 
 #: At most so many labelled documents are learned from.
 TRAIN_ROWS = 20_000
@@ -68,9 +68,11 @@ class _Found(dict):
         self.weights = model.weights
 
     def __missing__(self, token: str) -> tuple[str, ...]:
+        found = tuple(b for b in beginnings(_WORD.findall(token)) if b in self.weights)
         if len(self) >= CACHE_SIZE:
             self.clear()
-        self[token] = found = tuple(b for b in beginnings(_WORD.findall(token)) if b in self.weights)
+        if len(token) <= CACHED_LENGTH:
+            self[token] = found
         return found
 
 
@@ -82,7 +84,7 @@ def fit(features: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarra
     with its groups exchanged.
     """
     n = len(labels)
-    if n == 0 or labels.min() == labels.max():
+    if n == 0 or size == 0 or labels.min() == labels.max():
         return float(np.log((labels.sum() + 0.5) / (n - labels.sum() + 1.0))), np.zeros(size)
     column = np.concatenate(features).astype(np.int64)
     row = np.repeat(np.arange(n), [len(f) for f in features])
