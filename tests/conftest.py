@@ -49,7 +49,7 @@ def tmp_folder():
 def duck_for(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("bookings", "hotel_weather", "hotels"):
+    for name in ("bookings", "hotel_weather", "hotels", "hotel_rooms", "booking_arrivals"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return con
 

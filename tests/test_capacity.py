@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from conftest import duck_for, rows_of, sql_rows
 
 from staylens.plans import capacity
@@ -51,6 +52,24 @@ def test_hot_hotels_match_sql(spark, sf001):
     assert {len(r.splits) for r in plan.collect()} == {2}
 
 
+@pytest.mark.parametrize("job, sql", [(capacity.hotel_sell_out_times, capacity.SELL_OUT_SQL),
+                                      (capacity.hotel_market_penetration, capacity.PENETRATION_SQL)])
+def test_room_reports_match_sql(spark, sf001, job, sql):
+    assert rows_of(job(spark, sf001)) == sql_rows(duck_for(sf001), sql)
+
+
+def test_a_night_sells_out_when_versions_of_one_instant_are_in(spark, tmp_folder):
+    """Made-up bookings of a hotel with two rooms: at noon one stay leaves the night as another comes."""
+    write_bookings(spark, tmp_folder, [
+        (1, "2016-01-01", 7, "2016-05-01", "2016-05-03"), (2, "2016-01-02", 7, "2016-05-01", "2016-05-02"),
+        (1, "2016-01-03T12:00", 7, "2016-05-02", "2016-05-03"), (3, "2016-01-03T12:00", 7, "2016-05-02", "2016-05-03"),
+        (2, "2016-01-04", 7, "n/a", "2016-05-02")])
+    rooms = [(7, dt.date(2016, 1, 1), 2), (7, dt.date(2016, 5, 3), 1)]
+    spark.createDataFrame(rooms, "hotel_id long, valid_from date, rooms int").write.parquet(f"{tmp_folder}/hotel_rooms.parquet")
+    assert [(r.night.day, r.sold_out_at.day, r.rooms, r.final_stays) for r in
+            capacity.hotel_sell_out_times(spark, tmp_folder).orderBy("night").collect()] == [(1, 2, 2, 0), (2, 3, 2, 2)]
+
+
 def test_occupancy_uses_the_room_count_in_force(spark, tmp_folder):
     write_bookings(spark, tmp_folder, [(i, "2016-01-01", hotel, "2016-05-01", f"2016-05-0{last}")
                                        for i, (hotel, last) in enumerate([(7, 4), (7, 3), (7, 2), (8, 2), (9, 2)])])
