@@ -13,12 +13,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from staylens.plans import audits, bookings, enrichment, reports, sketches
+from staylens.plans import (
+    audits, bookings, borrowed, capacity, enrichment, exports, index_sync, reports, sketches)
 from staylens.session import build_session
 from staylens.streaming import jobs
 
-# Jobs that read bookings.parquet, hotel_weather.parquet and hotels.parquet
-# from one folder and return a table.
+# Jobs that read their tables (bookings.parquet, hotel_weather.parquet, hotels.parquet
+# and, for some, hotel_rooms.parquet or booking_arrivals.parquet) from one folder and return a table.
 TABLE_JOBS = {
     f.__name__: f for f in (
         reports.count_stays, reports.hotel_window_total, reports.hotel_class_share,
@@ -40,6 +41,9 @@ TABLE_JOBS = {
         audits.enrichment_reconciliation, audits.booking_fanout, audits.weather_conflicts,
         audits.weather_summary_per_hotel, sketches.approx_distinct_bookings_per_hotel,
         sketches.approx_stay_length_quantiles, sketches.approx_heavy_hitter_hotels,
+        capacity.hotel_occupancy_rate, capacity.hotel_sell_out_times, capacity.hotel_market_penetration,
+        capacity.hotel_booking_pace, capacity.hotel_skew_plan, capacity.booking_arrival_lateness,
+        exports.sorted_stay_export, borrowed.fill_hotel_weather, index_sync.sync_search_index,
     )
 }
 
