@@ -292,6 +292,27 @@ def test_fuzzy_lines_keep_one_of_each_group(spark, no_docs):
     assert fuzzy_lines.mark_lines(no_docs).count() == 0
 
 
+def test_near_equal_lines_against_all_pairs(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(400)]
+    signs = [chr(0x4E00 + n) for n in range(300)]
+    lines = []
+    # Made-up lines of 3 to 60 words or unspaced signs, each with a version that has a few of them replaced.
+    for n in range(120):
+        stock, gap = (signs, "") if n % 6 == 0 else (words, " ")
+        own = rng.choices(stock, k=rng.randint(30, 60) if n % 3 else rng.randint(3 if gap else 15, 20))
+        other = list(own)
+        for _ in range(max(1, len(own) // 20)):
+            other[rng.randrange(len(own))] = rng.choice(stock)
+        lines += [gap.join(own), gap.join(other)]
+    lines = sorted(set(lines))
+    frame = spark.createDataFrame(list(enumerate(lines)), "key long, plain string")
+    found = {(min(r), max(r)) for r in fuzzy_lines.line_links(frame).collect()}
+    pairs = frame.toDF("a", "p").join(frame.toDF("b", "q"), F.expr("a < b"))
+    near = {tuple(r) for r in pairs.where("10 * levenshtein(p, q) <= greatest(length(p), length(q))").select("a", "b").collect()}
+    assert len(near) > 60 and found <= near and len(found) >= 0.9 * len(near)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = "struct<id:string,name:string,arguments:string>"
     # A made-up chat: b uses a's result, c lacks an argument, d and e use each other, z answers nothing.
