@@ -403,3 +403,17 @@ def test_processing_time_run_closes_all_windows_of_an_idle_feed(spark, sf0001):
     got = runs.stream_sliding_counts_processing_time(spark, sf0001)
     twice = count_stays(spark, sf0001).selectExpr("hotel_id", "stay_type", "2 * count as count")
     assert rows_of(got.groupBy("hotel_id", "stay_type").agg(F.sum("count"))) == rows_of(twice)
+
+
+def test_streams_take_tables_kept_as_folders(spark, sf0001, tmp_folder):
+    from staylens.streaming import runs
+    for name in ("bookings", "hotel_weather"):
+        table = pq.read_table(f"{sf0001}/{name}.parquet")
+        half = table.num_rows // 2
+        _land(table.slice(0, half), f"{tmp_folder}/{name}.parquet", "part-0.parquet")
+        _land(table.slice(half), f"{tmp_folder}/{name}.parquet", "part-1.parquet")
+    t = Tables(sf0001)
+    expected = rows_of(enrich(t.bookings(spark), t.weather(spark)))
+    assert rows_of(runs.stream_enrich_stays_parquet(spark, tmp_folder)) == expected
+    runs.stream_search_delivery_job(spark, tmp_folder, f"{tmp_folder}/index", f"{tmp_folder}/checkpoint", "json")
+    assert spark.read.json(f"{tmp_folder}/index").count() == len(expected)
