@@ -159,9 +159,13 @@ def hotel_sell_out_times(spark: SparkSession, data_dir: str) -> DataFrame:
     A version of a booking takes a room on its nights when it is made and gives it
     back when the next one replaces it. The changes of one instant are summed
     first, so they take effect together. Nights without rooms are left out.
+
+    Versions are dealt by hotel and night before they become two changes each, so
+    each night of a version is shuffled once and all steps after it stay in place.
     """
     nights = _valid_versions(spark, data_dir).select(
-        "hotel_id", F.explode(F.sequence("srch_ci", F.date_sub("srch_co", 1))).alias("night"), "date_time", "replaced")
+        "hotel_id", F.explode(F.sequence("srch_ci", F.date_sub("srch_co", 1))).alias("night"), "date_time", "replaced"
+    ).repartition("hotel_id", "night")
     changes = nights.select("hotel_id", "night", F.explode(F.array(
         F.struct(F.col("date_time").alias("at"), F.lit(1).alias("stays")),
         F.struct(F.col("replaced").alias("at"), F.lit(-1).alias("stays")))).alias("c")).where("c.at is not null")

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import duck_for, rows_of, sql_rows
+from conftest import duck_for, plan_text, rows_of, sql_rows
 
 from staylens.plans import capacity
 from staylens.schemas import BOOKINGS
@@ -70,6 +70,12 @@ def test_a_night_sells_out_when_versions_of_one_instant_are_in(spark, tmp_folder
             capacity.hotel_sell_out_times(spark, tmp_folder).orderBy("night").collect()] == [(1, 2, 2, 0), (2, 3, 2, 2)]
 
 
+def test_sell_out_times_shuffle_each_night_of_a_version_once(spark, sf0001):
+    plan = plan_text(capacity.hotel_sell_out_times(spark, sf0001), "simple")
+    by_night = [line for line in plan.splitlines() if "hashpartitioning(hotel_id" in line and ", night#" in line]
+    assert len(by_night) == 1 and "REPARTITION_BY_COL" in by_night[0]
+
+
 def test_occupancy_uses_the_room_count_in_force(spark, tmp_folder):
     write_bookings(spark, tmp_folder, [(i, "2016-01-01", hotel, "2016-05-01", f"2016-05-0{last}")
                                        for i, (hotel, last) in enumerate([(7, 4), (7, 3), (7, 2), (8, 2), (9, 2)])])
