@@ -161,8 +161,10 @@ def audit_sources(docs: DataFrame, min_texts: int = 10, top: int = 10, text_col:
         F.sum("texts").alias("texts"), F.sum("count").alias("total"),
         F.sort_array(F.collect_list(F.struct("source", "count"))).alias("sources")).where(F.col("texts") >= min_texts))
     order = ["lang", "sources", "term"]
-    ordered = (kept.repartitionByRange(kept.count() // BLOCK_TERMS + 1, *order).sortWithinPartitions(*order)
-               .withColumn("place", F.monotonically_increasing_id()).withColumn("block", F.shiftright("place", 33)))
+    # Written once: the ranges are found from a sample, and a second run of the plan would find others.
+    ordered = written(
+        kept.repartitionByRange(kept.count() // BLOCK_TERMS + 1, *order).sortWithinPartitions(*order)
+        .withColumn("place", F.monotonically_increasing_id()).withColumn("block", F.shiftright("place", 33)))
     totals = kept.select("lang", F.explode("sources").alias("s")).groupBy("lang", "s.source").agg(
         F.sum("s.count").alias("total"))
     groups = rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").fillna(0, "total")

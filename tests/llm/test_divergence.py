@@ -58,6 +58,14 @@ def test_equals_plain_counting(spark, monkeypatch, block_terms):
     assert audited(spark, rows, min_texts=5, top=4) == plain_audit(rows, 5, 4)
 
 
+def test_many_languages_over_many_blocks(spark, monkeypatch):
+    # Too many terms for the ranges to be found from all of them.
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 1_000)
+    rows = [(" ".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(start, 120)), f"l{lang}", source)
+            for lang in range(150) for start, source in ((0, "a"), (lang % 7, "b"))]
+    assert audited(spark, rows, min_texts=1, top=2) == plain_audit(rows, 1, 2)
+
+
 def test_a_single_source_and_no_documents(spark):
     assert audited(spark, [("one two", "en", "a")], min_texts=1) == {}
     assert audited(spark, []) == {}
