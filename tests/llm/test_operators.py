@@ -313,6 +313,24 @@ def test_near_equal_lines_against_all_pairs(spark):
     assert len(near) > 60 and found <= near and len(found) >= 0.9 * len(near)
 
 
+def test_long_lines_have_few_buckets_and_exact_verdicts(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(900)]
+    pairs = []
+    # Made-up lines of 40 to 600 words, each with a version that has words replaced and a passage put in.
+    for n in range(24):
+        own = rng.choices(words, k=(40, 200, 600)[n % 3])
+        other = [rng.choice(words) if rng.random() < n / 160 else w for w in own]
+        other[n:n] = rng.choices(words, k=n % 4 * len(own) // 60)
+        pairs.append((" ".join(own), " ".join(other)))
+    frame = spark.createDataFrame(pairs, "a string, b string")
+    rows = frame.select(fuzzy_lines._similar("a", "b", 0.9).alias("similar"), F.expr(
+        "10 * levenshtein(a, b) <= greatest(length(a), length(b))").alias("near")).collect()
+    assert {r.near for r in rows} == {True, False} and all(r.similar == r.near for r in rows)
+    buckets = fuzzy_lines.line_buckets(frame.select(F.xxhash64("a").alias("key"), F.col("a").alias("plain")))
+    assert all(0 < len(r.buckets) <= fuzzy_lines.SECTIONS for r in buckets.collect())
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = "struct<id:string,name:string,arguments:string>"
     # A made-up chat: b uses a's result, c lacks an argument, d and e use each other, z answers nothing.
