@@ -331,6 +331,32 @@ def test_long_lines_have_few_buckets_and_exact_verdicts(spark):
     assert all(0 < len(r.buckets) <= fuzzy_lines.SECTIONS for r in buckets.collect())
 
 
+def test_shared_ends_of_lines_cost_no_edits(spark):
+    rng = random.Random(10)
+    pairs = [("same start, same end", "same start, a passage put in, same end"), ("aaa", "aaaaa"), ("", "b"), ("ab", "ba"), ("é日x", "é月x")]
+    # Made-up lines over few letters, so that what they share can overlap.
+    pairs += [tuple("".join(rng.choices("ab", k=rng.randint(0, 40))) for _ in range(2)) for _ in range(60)]
+    rest = spark.createDataFrame([p for p in pairs if p[0] != p[1]], "a string, b string").withColumn(
+        "rest", fuzzy_lines._between_shared_ends(F.col("a"), F.col("b")))
+    rows = rest.selectExpr("a", "rest.a AS x", "rest.b AS y", "levenshtein(a, b) AS edits", "levenshtein(rest.a, rest.b) AS left").collect()
+    assert all(r.edits == r.left and r.x[:1] != r.y[:1] and r.x[-1:] != r.y[-1:] for r in rows)
+    assert (rows[0].x, len(rows[0].y)) == ("", 18)
+
+
+def test_connected_lines_are_not_compared_again(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(400)]
+    base, lines = rng.choices(words, k=60), []
+    # Two groups of 16 made-up lines: within one all are alike, and no two of different groups are.
+    for start in (base, rng.choices(words, k=9) + base[9:]):
+        for n in range(16):
+            lines.append(" ".join([*start[:12 + 3 * n], rng.choice(words), *start[13 + 3 * n:]]))
+    frame = spark.createDataFrame(list(enumerate(lines)), "key long, plain string")
+    links = spark.createDataFrame(fuzzy_lines.line_links(frame).collect(), "a long, b long")
+    groups = {r.node: r.component for r in components(links).collect()}
+    assert groups == {n: n // 16 * 16 for n in range(32)} and links.count() < 100
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = "struct<id:string,name:string,arguments:string>"
     # A made-up chat: b uses a's result, c lacks an argument, d and e use each other, z answers nothing.
